@@ -9,9 +9,12 @@ keep side tables write them under a fresh run folder (session.new_run_dir).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.operators import baselines, prepare, profile, rankings
+from postlens.operators import analytics, baselines, prepare, profile, rankings, sketches, snapshots, tags
+from postlens.plans import current_table
 from postlens.plans.io import write_table
+from postlens.schema import POST_COLUMNS
 from postlens.session import new_run_dir
 from postlens.sources import posts as post_source
 from postlens.sources import tables
@@ -152,3 +155,114 @@ def platform_language_engagement(spark: SparkSession, data_dir: str) -> DataFram
 
 def keyword_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.keyword_engagement(posts(spark, data_dir))
+
+
+# --- analytics --------------------------------------------------------------
+
+def engagement_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.engagement_grouping_sets(posts(spark, data_dir))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.campaign_performance(posts(spark, data_dir))
+
+
+def brand_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.brand_product_rollup(posts(spark, data_dir))
+
+
+def top_posts_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_posts_per_platform(posts(spark, data_dir))
+
+
+def platform_engagement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.platform_engagement_quartiles(posts(spark, data_dir))
+
+
+def sentiment_emotion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sentiment_emotion_matrix(posts(spark, data_dir))
+
+
+def engagement_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.engagement_rate_audit(posts(spark, data_dir))
+
+
+def emotion_share_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.emotion_share_by_platform(posts(spark, data_dir))
+
+
+def account_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.account_leaderboard(posts(spark, data_dir))
+
+
+def topic_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.topic_sentiment_summary(posts(spark, data_dir))
+
+
+def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.hashtag_engagement(posts(spark, data_dir))
+
+
+def keyword_platform_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.keyword_platform_engagement(posts(spark, data_dir))
+
+
+def weekly_keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.weekly_keyword_trend(posts(spark, data_dir))
+
+
+def top_hashtags_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.top_hashtags_per_platform(posts(spark, data_dir))
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.hashtag_pairs(posts(spark, data_dir))
+
+
+def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.hashtag_clusters(tags.hashtag_pairs(posts(spark, data_dir)))
+
+
+def approx_distinct_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_platform(posts(spark, data_dir))
+
+
+def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_engagement_quantiles(posts(spark, data_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_hashtags(posts(spark, data_dir))
+
+
+# --- current tables and snapshots -------------------------------------------
+
+def delivery_order() -> list:
+    """Newest delivery first."""
+    return [F.col("loaded_at").desc()]
+
+
+CURRENT_POST_COLUMNS = [*POST_COLUMNS, "loaded_at"]
+
+
+def post_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all deliveries into a fresh current-posts table and read it back."""
+    table = f"{new_run_dir(spark, 'post_delivery_merge')}/current_posts"
+    current_table.append_changes(tables.post_records(spark, data_dir), table, 0, "post_id", delivery_order())
+    return current_table.read_current(spark, table, "post_id", delivery_order(), CURRENT_POST_COLUMNS)
+
+
+def snapshot_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.latest_metrics(tables.metric_snapshots(spark, data_dir))
+
+
+def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.snapshot_growth(tables.metric_snapshots(spark, data_dir))
+
+
+def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with post context; snapshots of unknown posts go to a quarantine table."""
+    current = post_source.latest_deliveries(tables.post_records(spark, data_dir))
+    enriched, unknown = snapshots.enrich_snapshots(tables.metric_snapshots(spark, data_dir), current)
+    write_table(unknown, f"{new_run_dir(spark, 'snapshot_enrichment')}/unknown_post_snapshots")
+    return enriched

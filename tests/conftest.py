@@ -10,7 +10,11 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from postlens.session import build_session  # noqa: E402  (path set up above)
+
+def build_session(*args, **kwargs):
+    from postlens.session import build_session as build
+
+    return build(*args, **kwargs)
 
 
 @pytest.fixture(scope="session")

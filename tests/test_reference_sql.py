@@ -2,7 +2,15 @@
 
 import pytest
 
-from postlens.operators import baselines_sql, prepare_sql, profile_sql, rankings_sql
+from postlens.operators import (
+    analytics_sql,
+    baselines_sql,
+    prepare_sql,
+    profile_sql,
+    rankings_sql,
+    snapshots_sql,
+    tags_sql,
+)
 from postlens.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -33,6 +41,26 @@ CASES = {
     "platform_language_engagement": (jobs.platform_language_engagement,
                                      baselines_sql.PLATFORM_LANGUAGE_ENGAGEMENT_SQL),
     "keyword_engagement": (jobs.keyword_engagement, baselines_sql.KEYWORD_ENGAGEMENT_SQL),
+    "engagement_grouping_sets": (jobs.engagement_grouping_sets, analytics_sql.ENGAGEMENT_GROUPING_SETS_SQL),
+    "campaign_performance": (jobs.campaign_performance, analytics_sql.CAMPAIGN_PERFORMANCE_SQL),
+    "brand_product_rollup": (jobs.brand_product_rollup, analytics_sql.BRAND_PRODUCT_ROLLUP_SQL),
+    "top_posts_per_platform": (jobs.top_posts_per_platform, analytics_sql.TOP_POSTS_PER_PLATFORM_SQL),
+    "platform_engagement_quartiles": (jobs.platform_engagement_quartiles,
+                                      analytics_sql.PLATFORM_ENGAGEMENT_QUARTILES_SQL),
+    "sentiment_emotion_matrix": (jobs.sentiment_emotion_matrix, analytics_sql.SENTIMENT_EMOTION_MATRIX_SQL),
+    "engagement_rate_audit": (jobs.engagement_rate_audit, analytics_sql.ENGAGEMENT_RATE_AUDIT_SQL),
+    "emotion_share_by_platform": (jobs.emotion_share_by_platform, analytics_sql.EMOTION_SHARE_BY_PLATFORM_SQL),
+    "account_leaderboard": (jobs.account_leaderboard, analytics_sql.ACCOUNT_LEADERBOARD_SQL),
+    "topic_sentiment_summary": (jobs.topic_sentiment_summary, analytics_sql.TOPIC_SENTIMENT_SUMMARY_SQL),
+    "hashtag_engagement": (jobs.hashtag_engagement, tags_sql.HASHTAG_ENGAGEMENT_SQL),
+    "keyword_platform_engagement": (jobs.keyword_platform_engagement, tags_sql.KEYWORD_PLATFORM_ENGAGEMENT_SQL),
+    "weekly_keyword_trend": (jobs.weekly_keyword_trend, tags_sql.WEEKLY_KEYWORD_TREND_SQL),
+    "top_hashtags_per_platform": (jobs.top_hashtags_per_platform, tags_sql.TOP_HASHTAGS_PER_PLATFORM_SQL),
+    "hashtag_pairs": (jobs.hashtag_pairs, tags_sql.HASHTAG_PAIRS_SQL),
+    "snapshot_latest_metrics": (jobs.snapshot_latest_metrics, snapshots_sql.SNAPSHOT_LATEST_METRICS_SQL),
+    "snapshot_growth": (jobs.snapshot_growth, snapshots_sql.SNAPSHOT_GROWTH_SQL),
+    "snapshot_enrichment": (jobs.snapshot_enrichment, snapshots_sql.SNAPSHOT_ENRICHMENT_SQL),
+    "post_delivery_merge": (jobs.post_delivery_merge, snapshots_sql.POST_DELIVERY_MERGE_SQL),
 }
 
 
