@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from postlens.operators import analytics, baselines, prepare, profile, rankings, sketches, snapshots, tags
 from postlens.plans import current_table
-from postlens.plans.io import write_table
+from postlens.plans.io import path_exists, write_table
 from postlens.schema import POST_COLUMNS
 from postlens.session import new_run_dir
+from postlens.sources import csv_exports, tables
 from postlens.sources import posts as post_source
-from postlens.sources import tables
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +266,46 @@ def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched, unknown = snapshots.enrich_snapshots(tables.metric_snapshots(spark, data_dir), current)
     write_table(unknown, f"{new_run_dir(spark, 'snapshot_enrichment')}/unknown_post_snapshots")
     return enriched
+
+
+# --- CSV exports --------------------------------------------------------------
+
+def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every export file; write the typed rows and the quarantined records."""
+    run = new_run_dir(spark, "csv_export_ingest")
+    accepted, quarantined = csv_exports.parse_exports(tables.post_csv_exports(spark, data_dir))
+    write_table(quarantined, f"{run}/quarantine")
+    return write_table(accepted.drop("exported_at"), f"{run}/parsed_posts")
+
+
+def csv_upsert_order() -> list:
+    """Newest export first; ties to the greater export_id, then the later record."""
+    return [F.col("exported_at").desc(), F.col("export_id").desc(), F.col("row_number").desc()]
+
+
+CSV_CURRENT_COLUMNS = ["post_id", "export_id", "exported_at", *POST_COLUMNS[1:]]
+
+
+def apply_csv_exports(spark: SparkSession, exports: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Upsert the files of ``exports`` not applied before into the current CSV posts table.
+
+    Applied export ids are logged under ``<table_dir>/applied_files`` after
+    their rows are written, so a restart skips them; a file re-applied after a
+    crash between the two writes only adds identical rows.
+    """
+    applied_dir = f"{table_dir}/applied_files"
+    fresh = exports
+    if path_exists(spark, applied_dir):
+        fresh = exports.join(spark.read.parquet(applied_dir), "export_id", "left_anti")
+    fresh = fresh.dropDuplicates(["export_id"])
+    accepted, _ = csv_exports.parse_exports(fresh)
+    keyed = accepted.where(F.col("post_id").isNotNull())
+    current_table.append_changes(keyed, f"{table_dir}/changes", batch_id, "post_id", csv_upsert_order())
+    fresh.select("export_id").write.mode("append").parquet(applied_dir)
+
+
+def csv_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post over all export files, the newest export winning."""
+    table = f"{new_run_dir(spark, 'csv_posts_upsert')}/csv_posts"
+    apply_csv_exports(spark, tables.post_csv_exports(spark, data_dir), table, 0)
+    return current_table.read_current(spark, f"{table}/changes", "post_id", csv_upsert_order(), CSV_CURRENT_COLUMNS)

@@ -87,13 +87,15 @@ def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         _fields(F.try_element_at(F.col("_records"), F.lit(1))).alias("_header"),
         F.slice(F.col("_records"), F.lit(2), F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
     )
+    # Fields are split inside the generator: its outputs are computed once per
+    # file, and later filters on them cannot be pushed below it (which would
+    # copy the split into every condition that reads a field).
     rows = files.select(
         "export_id", "exported_at", "_header",
-        F.posexplode("_data").alias("_pos", "_record"),
-    ).select(
-        "export_id", "exported_at", "_header",
+        F.posexplode_outer(F.transform("_data", _fields)).alias("_pos", "_fields"),
+    ).where(F.col("_pos").isNotNull()).select(
+        "export_id", "exported_at", "_header", "_fields",
         (F.col("_pos") + 1).cast("long").alias("row_number"),
-        _fields(F.col("_record")).alias("_fields"),
     )
 
     has_post_id = F.array_contains("_header", "post_id")
