@@ -26,7 +26,15 @@ from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLU
 FEATURES_COL = "features"
 FOREST_TREES = 100
 FOREST_SEED = 42
-FOREST_MAX_DEPTH = 10
+FOREST_MAX_DEPTH = 8
+# Memory for one round of split statistics per task; several tasks run per
+# executor at once, so keep this a small share of the executor heap.
+FOREST_MEMORY_MB = 256
+# Features examined per split. One-hot encoding gives one feature per seen tag,
+# and MLlib's cost per tree level grows with rows x trees x features examined,
+# so every forest samples sqrt(#features) per split (the usual choice for many
+# sparse features) instead of all of them.
+FOREST_REGRESSION_SUBSET = "sqrt"
 
 
 # --- candidates ---------------------------------------------------------------
@@ -185,7 +193,8 @@ def fit_metric_forests(encoded: DataFrame, trees: int = FOREST_TREES, seed: int
     for target in targets:
         rf = RandomForestRegressor(
             featuresCol=FEATURES_COL, labelCol=target, predictionCol=PREDICTION_COLUMNS[target],
-            numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy="all",
+            numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy=FOREST_REGRESSION_SUBSET,
+            maxMemoryInMB=FOREST_MEMORY_MB,
         )
         models[target] = rf.fit(encoded.withColumn(target, F.col(target).cast("double")))
     return models
@@ -200,6 +209,7 @@ def fit_emotion_forest(encoded: DataFrame, trees: int = FOREST_TREES, seed: int
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_emotion_index",
         probabilityCol="_emotion_probability", rawPredictionCol="_emotion_raw",
         numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
+        maxMemoryInMB=FOREST_MEMORY_MB,
     )
     return rf.fit(label_index.transform(encoded)), classes
 
