@@ -54,9 +54,3 @@ def for_each_batch(fn: Callable[[DataFrame, int], None]):
         fn(df, int(batch_id))
 
     return run
-
-
-def last_watermark(query: StreamingQuery):
-    """The event-time watermark the query reached, as an ISO string, or None."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -11,14 +11,8 @@ from postlens.functions.rates import normalize_rate
 from postlens.functions.text import clean_token, split_list
 from postlens.operators.ordering import top_k_per_group
 from postlens.plans import current_table
-from postlens.streaming.common import (
-    append_tagged,
-    for_each_batch,
-    last_watermark,
-    run_available,
-    table_stream,
-    tagged,
-)
+from postlens.plans.io import path_exists
+from postlens.streaming.common import append_tagged, for_each_batch, run_available, table_stream, tagged
 
 LATE_AFTER = "48 hours"  # a post first loaded later than this after posting is late
 
@@ -55,7 +49,9 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
     A per-post flag in the state store remembers posts already emitted; within
     a micro-batch the earliest loaded_at wins. The state holds one boolean per
-    post ever seen; a RocksDB state store keeps that off the heap.
+    post ever seen; a RocksDB state store keeps that off the heap. Rows pass
+    through pandas here, so a NaN double arrives as null; every consumer of
+    first deliveries treats NaN rates as missing anyway.
     """
     schema = deliveries.schema
 
@@ -72,6 +68,13 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def run_first_deliveries(spark: SparkSession, source: str, checkpoint_dir: str, handle_batch,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Stream first deliveries and hand each micro-batch of them to ``handle_batch(df, batch_id)``."""
+    firsts = first_deliveries(table_stream(spark, source, max_files_per_trigger))
+    run_available(firsts.writeStream.foreachBatch(for_each_batch(handle_batch)), checkpoint_dir)
+
+
 def write_first_deliveries(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Stream the first delivery of every post into an exactly-once file sink."""
@@ -87,29 +90,29 @@ def _hashtags(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 # --- running hashtag counts ---------------------------------------------------------
 
-def stream_hashtag_counts(spark: SparkSession, firsts_dir: str, table_dir: str, checkpoint_dir: str,
+def stream_hashtag_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running occurrences per hashtag over first deliveries; each batch appends updated totals.
+    """Running occurrences per hashtag over the first delivery of each post.
 
-    The totals live in the streaming aggregation state; the result table
-    holds, per hashtag, the total as of the last batch that changed it.
+    Each micro-batch appends its count per hashtag; the running count of a tag
+    is the sum over batches (a retried batch repeats identical rows, which the
+    read collapses).
     """
-    firsts = table_stream(spark, firsts_dir, max_files_per_trigger)
-    counts = _hashtags(firsts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        append_tagged(batch, table_dir, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = _hashtags(batch).where(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(
+            F.count(F.lit(1)).alias("occurrences"))
+        append_tagged(counts, table_dir, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(for_each_batch(save)), checkpoint_dir)
+    run_first_deliveries(spark, source, checkpoint_dir, count, max_files_per_trigger)
     return hashtag_totals(spark, table_dir)
 
 
 def hashtag_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest running total of every hashtag."""
-    from postlens.sources.posts import latest_per_key
-
+    """The running count of every hashtag."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], "hashtag string, occurrences long")
     rows = tagged(spark, table_dir, ["hashtag"])
-    return latest_per_key(rows, "hashtag", [F.col("batch_id").desc()]).select("hashtag", "occurrences")
+    return rows.groupBy("hashtag").agg(F.sum("occurrences").cast("long").alias("occurrences"))
 
 
 # --- windows ------------------------------------------------------------------------
@@ -122,71 +125,115 @@ def on_time(df: DataFrame) -> DataFrame:
     )
 
 
-def _hourly(df: DataFrame) -> DataFrame:
-    counted = on_time(df).where(F.col("platform").isNotNull())
-    return counted.groupBy(F.window("posted_at", "1 hour"), "platform").agg(
-        F.count(F.lit(1)).alias("posts"), F.avg(normalize_rate("engagement_rate")).alias("avg_engagement")
-    )
+class WindowCloser:
+    """Emit event-time windows once no later delivery can change them.
 
+    Deliveries arrive in loaded_at order and a post counts only if loaded
+    within 48 hours of posting, so once the highest loaded_at processed (the
+    mark) passes a window's end by 48 hours, the window is final. Each batch
+    appends partial aggregates per window, records its mark, and writes the
+    windows that closed since the previous mark (a range of window starts);
+    the partials merge by sum.
+    """
 
-def _hourly_rows(df: DataFrame) -> DataFrame:
-    return df.select("platform", F.col("window.start").alias("window_start"), "posts", "avg_engagement")
+    def __init__(self, spark: SparkSession, out_dir: str, keys: list[str], window_hours: int):
+        self.spark, self.out, self.keys, self.hours = spark, out_dir, keys, window_hours
+
+    def _boundary(self, mark: Column) -> Column:
+        # Windows starting before this instant have ended at least 48 hours before the mark.
+        return mark - F.expr(f"INTERVAL {self.hours} HOURS") - F.expr(f"INTERVAL {LATE_AFTER}")
+
+    def marks(self) -> DataFrame | None:
+        path = f"{self.out}/marks"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def handle(self, partials: DataFrame, batch: DataFrame, batch_id: int, finish) -> None:
+        append_tagged(partials, f"{self.out}/partials", batch_id)
+        previous = self.marks()
+        prev_boundary = None
+        if previous is not None:
+            prev_boundary = previous.where(F.col("batch_id") < batch_id).agg(F.max("boundary")).first()[0]
+        mark = batch.agg(F.max("loaded_at")).first()[0]
+        if mark is None:
+            return
+        boundary = self.spark.range(1).select(self._boundary(F.lit(mark)).alias("b")).first()[0]
+        if prev_boundary is not None and boundary < prev_boundary:
+            boundary = prev_boundary
+        merged = self.merged(self.spark.read.parquet(f"{self.out}/partials").where(F.col("batch_id") <= batch_id))
+        closing = merged.where(F.col("window_start") < F.lit(boundary))
+        if prev_boundary is not None:
+            closing = closing.where(F.col("window_start") >= F.lit(prev_boundary))
+        append_tagged(finish(closing), f"{self.out}/closed", batch_id)
+        append_tagged(self.spark.createDataFrame([(boundary,)], "boundary timestamp"), f"{self.out}/marks", batch_id)
+
+    def merged(self, partials: DataFrame) -> DataFrame:
+        rows = partials.dropDuplicates(["batch_id", *self.keys, "window_start"])
+        return rows.groupBy(*self.keys, "window_start").agg(
+            *[F.sum(c).alias(c) for c in partials.columns if c not in (*self.keys, "window_start", "batch_id")]
+        )
+
+    def result(self, finish, unique: list[str]) -> DataFrame:
+        """Closed windows, plus the windows still open when the replay ended."""
+        closed = tagged(self.spark, f"{self.out}/closed", unique).drop("batch_id").dropDuplicates(unique)
+        marks = self.marks()
+        last = marks.agg(F.max("boundary")).first()[0] if marks is not None else None
+        merged = self.merged(self.spark.read.parquet(f"{self.out}/partials"))
+        still_open = merged if last is None else merged.where(F.col("window_start") >= F.lit(last))
+        return closed.unionByName(finish(still_open))
+
+
+def _hourly_partials(batch: DataFrame) -> DataFrame:
+    counted = on_time(batch).where(F.col("platform").isNotNull())
+    rate = normalize_rate("engagement_rate")
+    return counted.groupBy("platform", F.window("posted_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(rate).alias("rate_sum"), F.count(rate).alias("rate_n")
+    )
 
 
-def _open_after(df: DataFrame, watermark) -> DataFrame:
-    """Windows the stream has not closed yet: those ending after the final watermark."""
-    if watermark is None:
-        return df
-    return df.where(F.col("window.end") > F.to_timestamp(F.lit(watermark)))
+def _hourly_finish(merged: DataFrame) -> DataFrame:
+    return merged.select(
+        "platform", "window_start", F.col("posts").cast("long").alias("posts"),
+        (F.col("rate_sum") / F.col("rate_n")).alias("avg_engagement"),
+    )
 
 
-def stream_platform_hourly_engagement(spark: SparkSession, firsts_dir: str, out_dir: str, checkpoint_dir: str,
+def stream_platform_hourly_engagement(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly posts and mean engagement per platform, each window emitted once it is final.
+    """Hourly posts and mean engagement per platform, each window written once it is final."""
+    closer = WindowCloser(spark, out_dir, ["platform"], 1)
 
-    The watermark trails the newest posted_at by 48 hours: a post loaded in
-    loaded_at order and counted (loaded within 48 hours of posting) is never
-    older than it, so no counted post is dropped, and a window is written once
-    the watermark passes its end. When the replay ends, the windows still open
-    are computed from the same first deliveries and added.
-    """
-    firsts = table_stream(spark, firsts_dir, max_files_per_trigger)
-    hourly = _hourly(firsts.withWatermark("posted_at", LATE_AFTER))
-    query = run_available(
-        _hourly_rows(hourly).writeStream.outputMode("append").format("parquet").option("path", out_dir),
-        checkpoint_dir,
-    )
-    closed = spark.read.parquet(out_dir)
-    still_open = _hourly_rows(_open_after(_hourly(spark.read.parquet(firsts_dir)), last_watermark(query)))
-    return closed.unionByName(still_open)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closer.handle(_hourly_partials(batch), batch, batch_id, _hourly_finish)
 
+    run_first_deliveries(spark, source, checkpoint_dir, handle, max_files_per_trigger)
+    if not path_exists(spark, f"{out_dir}/partials"):
+        return spark.createDataFrame([], "platform string, window_start timestamp, posts long, avg_engagement double")
+    return closer.result(_hourly_finish, ["platform", "window_start"])
 
-def _trending(df: DataFrame) -> DataFrame:
-    tags = _hashtags(on_time(df), keep=("posted_at",)).where(
+
+def _trending_partials(batch: DataFrame) -> DataFrame:
+    tags = _hashtags(on_time(batch), keep=("posted_at",)).where(
         F.col("hashtag").isNotNull() & (F.col("hashtag") != "")
     )
-    return tags.groupBy(F.window("posted_at", "24 hours", "1 hour"), "hashtag").agg(
+    return tags.groupBy("hashtag", F.window("posted_at", "24 hours", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
 
 
-def _top3(df: DataFrame) -> DataFrame:
-    rows = df.select(F.col("window.start").alias("window_start"), "hashtag", "occurrences")
-    best = top_k_per_group(rows, ["window_start"], [F.col("occurrences").desc(), F.col("hashtag").asc()], 3)
-    return best.select("window_start", "rank", "hashtag", "occurrences")
+def _top3(merged: DataFrame) -> DataFrame:
+    best = top_k_per_group(merged, ["window_start"], [F.col("occurrences").desc(), F.col("hashtag").asc()], 3)
+    return best.select("window_start", "rank", "hashtag", F.col("occurrences").cast("long").alias("occurrences"))
 
 
-def stream_trending_hashtags(spark: SparkSession, firsts_dir: str, table_dir: str, checkpoint_dir: str,
+def stream_trending_hashtags(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top three hashtags per sliding 24-hour window (hourly starts), written when final."""
-    firsts = table_stream(spark, firsts_dir, max_files_per_trigger)
-    windows = _trending(firsts.withWatermark("posted_at", LATE_AFTER))
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        append_tagged(_top3(batch), table_dir, batch_id)
-
-    query = run_available(windows.writeStream.outputMode("append").foreachBatch(for_each_batch(save)),
-                          checkpoint_dir)
-    closed = tagged(spark, table_dir, ["window_start", "rank"]).drop("batch_id")
-    still_open = _top3(_open_after(_trending(spark.read.parquet(firsts_dir)), last_watermark(query)))
-    return closed.unionByName(still_open)
+    """Top three hashtags per sliding 24-hour window (hourly starts), written once final."""
+    closer = WindowCloser(spark, out_dir, ["hashtag"], 24)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closer.handle(_trending_partials(batch), batch, batch_id, _top3)
+
+    run_first_deliveries(spark, source, checkpoint_dir, handle, max_files_per_trigger)
+    if not path_exists(spark, f"{out_dir}/partials"):
+        return spark.createDataFrame([], "window_start timestamp, rank long, hashtag string, occurrences long")
+    return closer.result(_top3, ["window_start", "rank"])

@@ -25,28 +25,22 @@ def stream_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                          f"{run}/checkpoint")
 
 
-def _firsts(spark: SparkSession, data_dir: str, run: str) -> str:
-    sink = f"{run}/first_deliveries"
-    deliveries.write_first_deliveries(spark, _source(data_dir, "post_records"), sink, f"{run}/checkpoint_firsts")
-    return sink
-
-
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hashtag_counts")
-    firsts = _firsts(spark, data_dir, run)
-    return deliveries.stream_hashtag_counts(spark, firsts, f"{run}/hashtag_counts", f"{run}/checkpoint_counts")
+    return deliveries.stream_hashtag_counts(spark, _source(data_dir, "post_records"), f"{run}/hashtag_counts",
+                                            f"{run}/checkpoint")
 
 
 def stream_platform_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_platform_hourly_engagement")
-    firsts = _firsts(spark, data_dir, run)
-    return deliveries.stream_platform_hourly_engagement(spark, firsts, f"{run}/hourly", f"{run}/checkpoint_hourly")
+    return deliveries.stream_platform_hourly_engagement(spark, _source(data_dir, "post_records"), f"{run}/hourly",
+                                                        f"{run}/checkpoint")
 
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_trending_hashtags")
-    firsts = _firsts(spark, data_dir, run)
-    return deliveries.stream_trending_hashtags(spark, firsts, f"{run}/trending", f"{run}/checkpoint_trending")
+    return deliveries.stream_trending_hashtags(spark, _source(data_dir, "post_records"), f"{run}/trending",
+                                               f"{run}/checkpoint")
 
 
 def snapshot_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

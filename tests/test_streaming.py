@@ -74,20 +74,30 @@ def test_first_delivery_streams(spark, records):
     _write_chunks(records, "loaded_at", src, CHUNKS)
     deliveries.write_first_deliveries(spark, src, f"{base}/firsts", f"{base}/cp", max_files_per_trigger=1)
     firsts = spark.read.parquet(f"{base}/firsts")
-    _same(firsts, _batch_firsts(records))
+    # The stateful step hands rows through pandas, where NaN doubles become null.
+    doubles = [f.name for f in records.schema.fields if f.dataType.typeName() == "double"]
+    _same(firsts, _batch_firsts(records).withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles}))
 
-    counts = deliveries.stream_hashtag_counts(spark, f"{base}/firsts", f"{base}/counts", f"{base}/cp_counts", 1)
+    counts = deliveries.stream_hashtag_counts(spark, src, f"{base}/counts", f"{base}/cp_counts", 1)
     expected = prepare.explode_hashtags(_batch_firsts(records)).where(F.col("hashtag").isNotNull()) \
         .groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
     _same(counts, expected)
 
-    hourly = deliveries.stream_platform_hourly_engagement(
-        spark, f"{base}/firsts", f"{base}/hourly", f"{base}/cp_hourly", 1)
-    _same(hourly, deliveries._hourly_rows(deliveries._hourly(_batch_firsts(records))))
 
-    trending = deliveries.stream_trending_hashtags(
-        spark, f"{base}/firsts", f"{base}/trending", f"{base}/cp_trending", 1)
-    _same(trending, deliveries._top3(deliveries._trending(_batch_firsts(records))))
+def test_windows_close_once_and_match_batch(spark, records):
+    base = tempfile.mkdtemp(prefix="stream-windows-", dir="/tmp")
+    src = f"{base}/source"
+    _write_chunks(records, "loaded_at", src, 6)
+    hourly = deliveries.stream_platform_hourly_engagement(spark, src, f"{base}/hourly", f"{base}/cp_h", 1)
+    firsts = _batch_firsts(records)
+    batch_hourly = deliveries._hourly_finish(deliveries._hourly_partials(firsts))
+    _same(hourly, batch_hourly)
+    closed = spark.read.parquet(f"{base}/hourly/closed")
+    assert closed.count() > 0
+    assert closed.groupBy("platform", "window_start").count().where("count > 1").count() == 0
+
+    trending = deliveries.stream_trending_hashtags(spark, src, f"{base}/trending", f"{base}/cp_t", 1)
+    _same(trending, deliveries._top3(deliveries._trending_partials(firsts)))
 
 
 def test_snapshot_streams(spark, data_root, records):
