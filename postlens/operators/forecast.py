@@ -9,6 +9,7 @@ features before it, and a value never seen in training encodes as no slot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from postlens.functions.labels import has_language_label, language_code, language_label
 from postlens.functions.text import clean_token
 from postlens.operators.ordering import positions
+from postlens.session import checkpoint_dir
 from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLUMNS, TARGETS
 
 FEATURES_COL = "features"
@@ -186,43 +188,68 @@ class ForecastModels:
     extra: dict = field(default_factory=dict)
 
 
+def _forest_options(trees: int, seed: int, max_depth: int) -> dict:
+    return {
+        "featuresCol": FEATURES_COL, "numTrees": trees, "seed": seed, "maxDepth": max_depth,
+        "maxMemoryInMB": FOREST_MEMORY_MB,
+        # Keep each row's node id between levels instead of re-walking the trees,
+        # checkpointing the ids (to the session's checkpoint folder) every 10 levels.
+        "cacheNodeIds": True, "checkpointInterval": 10,
+    }
+
+
+def metric_forest(target: str, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
+                  max_depth: int = FOREST_MAX_DEPTH) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        labelCol=target, predictionCol=PREDICTION_COLUMNS[target],
+        featureSubsetStrategy=FOREST_REGRESSION_SUBSET, **_forest_options(trees, seed, max_depth),
+    )
+
+
 def fit_metric_forests(encoded: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                       max_depth: int = FOREST_MAX_DEPTH, targets=TARGETS) -> dict[str, RandomForestRegressionModel]:
-    """One regression forest per target; every feature is considered at every split."""
-    models = {}
-    for target in targets:
-        rf = RandomForestRegressor(
-            featuresCol=FEATURES_COL, labelCol=target, predictionCol=PREDICTION_COLUMNS[target],
-            numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy=FOREST_REGRESSION_SUBSET,
-            maxMemoryInMB=FOREST_MEMORY_MB,
-        )
-        models[target] = rf.fit(encoded.withColumn(target, F.col(target).cast("double")))
-    return models
+                       max_depth: int = FOREST_MAX_DEPTH, targets=TARGETS,
+                       parallel: int = len(TARGETS)) -> dict[str, RandomForestRegressionModel]:
+    """One regression forest per target.
+
+    A forest is fitted level by level, each level a few short Spark jobs; the
+    targets are fitted from several driver threads at once so their jobs fill
+    the executors together. Each fit stays deterministic for its seed.
+    """
+    checkpoint_dir(encoded.sparkSession)
+    labelled = encoded.withColumns({t: F.col(t).cast("double") for t in targets})
+
+    def fit(target: str) -> RandomForestRegressionModel:
+        return metric_forest(target, trees, seed, max_depth).fit(labelled)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(targets)))) as pool:
+        return dict(zip(targets, pool.map(fit, targets)))
 
 
 def fit_emotion_forest(encoded: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                        max_depth: int = FOREST_MAX_DEPTH) -> tuple[RandomForestClassificationModel, list[str]]:
     """A classification forest of emotion_type; classes in code-point order."""
+    checkpoint_dir(encoded.sparkSession)
     classes = [r[0] for r in encoded.select(LABEL).distinct().orderBy(LABEL).collect()]
     label_index = StringIndexerModel.from_labels(classes, inputCol=LABEL, outputCol="_label")
     rf = RandomForestClassifier(
-        featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_emotion_index",
+        labelCol="_label", predictionCol="_emotion_index",
         probabilityCol="_emotion_probability", rawPredictionCol="_emotion_raw",
-        numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
-        maxMemoryInMB=FOREST_MEMORY_MB,
+        featureSubsetStrategy="sqrt", **_forest_options(trees, seed, max_depth),
     )
     return rf.fit(label_index.transform(encoded)), classes
 
 
 def fit_forecast_models(training: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                         max_depth: int = FOREST_MAX_DEPTH) -> ForecastModels:
-    """Fit the shared encoder once, then the six metric forests and the emotion forest."""
+    """Fit the shared encoder once, then the six metric forests and the emotion forest together."""
     encoder = fit_encoder(training)
     encoded = encode(encoder, stable_order(training)).select("post_id", FEATURES_COL, *TARGETS, LABEL).persist()
     try:
         rows = encoded.count()
-        regressors = fit_metric_forests(encoded, trees, seed, max_depth)
-        classifier, classes = fit_emotion_forest(encoded, trees, seed, max_depth)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            metric = pool.submit(fit_metric_forests, encoded, trees, seed, max_depth)
+            emotion = pool.submit(fit_emotion_forest, encoded, trees, seed, max_depth)
+            regressors, (classifier, classes) = metric.result(), emotion.result()
     finally:
         encoded.unpersist()
     return ForecastModels(encoder, regressors, classifier, classes, rows, trees, seed)

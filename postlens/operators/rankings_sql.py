@@ -32,3 +32,35 @@ WHERE platform IS NOT NULL AND day_of_week IS NOT NULL AND language IS NOT NULL
 GROUP BY platform, day_of_week, language
 HAVING avg(engagement_rate) IS NOT NULL
 ORDER BY avg_engagement DESC, platform, day_of_week, language LIMIT 1"""
+
+
+def _language_label(col: str) -> str:
+    from postlens.sources.posts_sql import language_label_sql
+
+    return language_label_sql(col)
+
+
+RANKING_HIGHLIGHTS_SQL = POSTS_WITH_TOKENS + f""",
+days AS (SELECT day_of_week, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, day_of_week) AS r
+         FROM posts WHERE day_of_week IS NOT NULL GROUP BY day_of_week),
+langs AS (SELECT {_language_label('language')} AS label, count(*) AS n,
+                 row_number() OVER (ORDER BY count(*) DESC, language) AS r
+          FROM posts WHERE language IS NOT NULL GROUP BY language),
+tags AS (SELECT hashtag, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, hashtag) AS r
+         FROM hashtag_tokens WHERE hashtag IS NOT NULL GROUP BY hashtag),
+words AS (SELECT keyword, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, keyword) AS r
+          FROM keyword_tokens WHERE keyword IS NOT NULL GROUP BY keyword),
+by_rate AS (SELECT platform, engagement_rate AS v, text_content FROM posts WHERE engagement_rate IS NOT NULL
+            ORDER BY engagement_rate DESC, post_id LIMIT 1),
+by_likes AS (SELECT platform, likes_count AS v, text_content FROM posts WHERE likes_count IS NOT NULL
+             ORDER BY likes_count DESC, post_id LIMIT 1)
+SELECT 'busiest_day' AS highlight, day_of_week AS subject, CAST(n AS DOUBLE) AS value, NULL::VARCHAR AS snippet
+FROM days WHERE r = 1
+UNION ALL SELECT 'quietest_day', day_of_week, n, NULL FROM days WHERE r = (SELECT max(r) FROM days)
+UNION ALL SELECT 'best_post_by_rate', platform, v, substring(text_content, 1, 40) || '...' FROM by_rate
+UNION ALL SELECT 'best_post_by_likes', platform, v, substring(text_content, 1, 40) || '...' FROM by_likes
+UNION ALL SELECT 'top_language', label, n, NULL FROM langs WHERE r = 1
+UNION ALL SELECT 'second_language', label, n, NULL FROM langs WHERE r = 2
+UNION ALL SELECT 'top_hashtag', hashtag, n, NULL FROM tags WHERE r = 1
+UNION ALL SELECT 'second_hashtag', hashtag, n, NULL FROM tags WHERE r = 2
+UNION ALL SELECT 'top_keyword', keyword, n, NULL FROM words WHERE r = 1"""

@@ -11,7 +11,10 @@ from postlens.operators import (
     snapshots_sql,
     tags_sql,
 )
-from postlens.plans import jobs
+from postlens.operators import forecast_sql
+from postlens.plans import forecasting, jobs
+from postlens.streaming import jobs as streams
+from postlens.streaming import streams_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -61,6 +64,18 @@ CASES = {
     "snapshot_growth": (jobs.snapshot_growth, snapshots_sql.SNAPSHOT_GROWTH_SQL),
     "snapshot_enrichment": (jobs.snapshot_enrichment, snapshots_sql.SNAPSHOT_ENRICHMENT_SQL),
     "post_delivery_merge": (jobs.post_delivery_merge, snapshots_sql.POST_DELIVERY_MERGE_SQL),
+    "ranking_highlights": (jobs.ranking_highlights, rankings_sql.RANKING_HIGHLIGHTS_SQL),
+    "validate_candidates": (forecasting.validate_candidates, forecast_sql.VALIDATE_CANDIDATES_SQL),
+    "feature_domains": (forecasting.feature_domains, forecast_sql.FEATURE_DOMAINS_SQL),
+    "encode_features": (forecasting.encode_features, forecast_sql.ENCODE_FEATURES_SQL),
+    "stream_post_upsert": (streams.stream_post_upsert, snapshots_sql.POST_DELIVERY_MERGE_SQL),
+    "stream_hashtag_counts": (streams.stream_hashtag_counts, streams_sql.STREAM_HASHTAG_COUNTS_SQL),
+    "stream_platform_hourly_engagement": (streams.stream_platform_hourly_engagement,
+                                          streams_sql.STREAM_PLATFORM_HOURLY_ENGAGEMENT_SQL),
+    "stream_trending_hashtags": (streams.stream_trending_hashtags, streams_sql.STREAM_TRENDING_HASHTAGS_SQL),
+    "snapshot_latest_metrics_stream": (streams.snapshot_latest_metrics, snapshots_sql.SNAPSHOT_LATEST_METRICS_SQL),
+    "snapshot_growth_stream": (streams.snapshot_growth, snapshots_sql.SNAPSHOT_GROWTH_SQL),
+    "snapshot_enrichment_stream": (streams.snapshot_enrichment, snapshots_sql.SNAPSHOT_ENRICHMENT_SQL),
 }
 
 
