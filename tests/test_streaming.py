@@ -130,3 +130,22 @@ def test_csv_stream_matches_batch(spark, data_root):
     _same(result, accepted.drop("exported_at"))
     q = spark.read.parquet(f"{base}/out/quarantine").dropDuplicates(["export_id", "row_number"])
     _same(q.select("export_id", "row_number", "reason"), quarantined)
+
+
+def test_scoring_stream_matches_batch_scoring(spark, data_root):
+    from postlens.operators import forecast
+    from postlens.plans import forecasting
+    from postlens.streaming import scoring
+
+    small = str(data_root / "sf0.001")
+    models = forecasting.trained_models(spark, small)
+    training = forecasting.training_rows(spark, small)
+    planned = spark.read.parquet(f"{small}/planned_posts.parquet")
+    base = tempfile.mkdtemp(prefix="stream-score-", dir="/tmp")
+    src = f"{base}/source"
+    _write_chunks(planned, "submitted_at", src, 3)
+    result = scoring.stream_scoring(spark, src, models, training, f"{base}/out", f"{base}/cp", 1)
+    valid = forecast.validate_candidates(planned, training).where("is_valid")
+    _same(result, forecast.score_candidates(models, valid))
+    invalid = spark.read.parquet(f"{base}/out/invalid_candidates").select("candidate_id").distinct().count()
+    assert invalid == forecast.validate_candidates(planned, training).where("NOT is_valid").count()
