@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.formatting import count_text, percent_text
-from postlens.functions.labels import emotion_card, language_label
+from postlens.functions.labels import emotion_card
 
 # Thresholds of the rules.
 HIGH_TOXICITY = 0.6  # at or above: only a provocative goal, never a tone warning
@@ -243,7 +243,3 @@ def format_forecast(scored: DataFrame) -> DataFrame:
         percent_text("pred_engagement").alias("engagement_text"),
         emotion_card("pred_emotion").alias("emotion_card"),
     )
-
-
-def golden_label(golden: DataFrame) -> DataFrame:
-    return golden.withColumn("language_label", language_label("language"))

@@ -28,7 +28,7 @@ from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLU
 FEATURES_COL = "features"
 FOREST_TREES = 100
 FOREST_SEED = 42
-FOREST_MAX_DEPTH = 8
+FOREST_MAX_DEPTH = 6
 # Memory for one round of split statistics per task; several tasks run per
 # executor at once, so keep this a small share of the executor heap.
 FOREST_MEMORY_MB = 256

@@ -34,16 +34,10 @@ HAVING avg(engagement_rate) IS NOT NULL
 ORDER BY avg_engagement DESC, platform, day_of_week, language LIMIT 1"""
 
 
-def _language_label(col: str) -> str:
-    from postlens.sources.posts_sql import language_label_sql
-
-    return language_label_sql(col)
-
-
 RANKING_HIGHLIGHTS_SQL = POSTS_WITH_TOKENS + f""",
 days AS (SELECT day_of_week, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, day_of_week) AS r
          FROM posts WHERE day_of_week IS NOT NULL GROUP BY day_of_week),
-langs AS (SELECT {_language_label('language')} AS label, count(*) AS n,
+langs AS (SELECT {language_label_sql('language')} AS label, count(*) AS n,
                  row_number() OVER (ORDER BY count(*) DESC, language) AS r
           FROM posts WHERE language IS NOT NULL GROUP BY language),
 tags AS (SELECT hashtag, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, hashtag) AS r

@@ -273,7 +273,8 @@ def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every export file; write the typed rows and the quarantined records."""
     run = new_run_dir(spark, "csv_export_ingest")
-    accepted, quarantined = csv_exports.parse_exports(tables.post_csv_exports(spark, data_dir))
+    files = csv_exports.spread_files(tables.post_csv_exports(spark, data_dir))
+    accepted, quarantined = csv_exports.parse_exports(files)
     write_table(quarantined, f"{run}/quarantine")
     return write_table(accepted.drop("exported_at"), f"{run}/parsed_posts")
 
@@ -307,5 +308,5 @@ def apply_csv_exports(spark: SparkSession, exports: DataFrame, table_dir: str, b
 def csv_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post over all export files, the newest export winning."""
     table = f"{new_run_dir(spark, 'csv_posts_upsert')}/csv_posts"
-    apply_csv_exports(spark, tables.post_csv_exports(spark, data_dir), table, 0)
+    apply_csv_exports(spark, csv_exports.spread_files(tables.post_csv_exports(spark, data_dir)), table, 0)
     return current_table.read_current(spark, f"{table}/changes", "post_id", csv_upsert_order(), CSV_CURRENT_COLUMNS)

@@ -73,6 +73,19 @@ def _typed(name: str, dtype: T.DataType, raw: Column) -> tuple[Column, Column]:
     return parsed, value.isNull() | parsed.isNotNull()
 
 
+def spread_files(exports: DataFrame) -> DataFrame:
+    """Spread files over all cores when the input has fewer partitions than cores.
+
+    Each file is parsed by one task, so a handful of large files stored in one
+    partition would parse one after another. A large input already has more
+    partitions than cores and is left as it is (no shuffle of file contents).
+    """
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if exports.rdd.getNumPartitions() < cores:
+        return exports.repartition(cores, "export_id")
+    return exports
+
+
 def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) records of export files.
 
