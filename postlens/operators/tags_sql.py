@@ -27,3 +27,18 @@ tag_sets AS (SELECT DISTINCT post_id, hashtag FROM hashtag_tokens WHERE hashtag
 SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS post_count
 FROM tag_sets a JOIN tag_sets b ON a.post_id = b.post_id AND a.hashtag < b.hashtag
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+HASHTAG_CLUSTERS_SQL = POSTS_WITH_TOKENS + """,
+tag_sets AS (SELECT DISTINCT post_id, hashtag FROM hashtag_tokens WHERE hashtag IS NOT NULL AND hashtag <> ''),
+strong AS (SELECT a.hashtag AS tag_a, b.hashtag AS tag_b
+           FROM tag_sets a JOIN tag_sets b ON a.post_id = b.post_id AND a.hashtag < b.hashtag
+           GROUP BY 1, 2 HAVING count(*) >= 3),
+edges AS (SELECT tag_a AS a, tag_b AS b FROM strong UNION SELECT tag_b, tag_a FROM strong),
+reach AS (SELECT a AS node, a AS other FROM edges),
+closure AS (
+  WITH RECURSIVE walk(node, other) AS (
+    SELECT node, other FROM reach
+    UNION
+    SELECT w.node, e.b FROM walk w JOIN edges e ON w.other = e.a)
+  SELECT node, min(other) AS cluster_id FROM walk GROUP BY node)
+SELECT node AS hashtag, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM closure"""
