@@ -18,7 +18,14 @@ OUTPUT_DIR_CONF = "spark.postlens.outputDir"
 
 def build_session(master: str = "local[*]", app_name: str = "postlens", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, no UI)."""
+    """A session with the settings every job here assumes.
+
+    UTC timestamps; adaptive execution (shuffle partitions coalesced towards
+    128 MB, skewed join partitions split); streaming state kept in RocksDB, off
+    the JVM heap, since first-delivery and dedupe state grows with the number
+    of posts and snapshots. On a cluster pass a ``shuffle_partitions`` sized to
+    the data (AQE only coalesces downwards) and a shared ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -26,7 +33,10 @@ def build_session(master: str = "local[*]", app_name: str = "postlens", shuffle_
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():

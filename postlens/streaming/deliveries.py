@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -14,7 +16,8 @@ from postlens.plans import current_table
 from postlens.plans.io import path_exists
 from postlens.streaming.common import append_tagged, for_each_batch, run_available, table_stream, tagged
 
-LATE_AFTER = "48 hours"  # a post first loaded later than this after posting is late
+LATE_AFTER_HOURS = 48  # a post first loaded later than this after posting is late
+LATE_AFTER = f"{LATE_AFTER_HOURS} hours"
 
 
 def delivery_order() -> list:
@@ -139,9 +142,9 @@ class WindowCloser:
     def __init__(self, spark: SparkSession, out_dir: str, keys: list[str], window_hours: int):
         self.spark, self.out, self.keys, self.hours = spark, out_dir, keys, window_hours
 
-    def _boundary(self, mark: Column) -> Column:
+    def _boundary(self, mark):
         # Windows starting before this instant have ended at least 48 hours before the mark.
-        return mark - F.expr(f"INTERVAL {self.hours} HOURS") - F.expr(f"INTERVAL {LATE_AFTER}")
+        return mark - dt.timedelta(hours=self.hours + LATE_AFTER_HOURS)
 
     def marks(self) -> DataFrame | None:
         path = f"{self.out}/marks"
@@ -156,7 +159,7 @@ class WindowCloser:
         mark = batch.agg(F.max("loaded_at")).first()[0]
         if mark is None:
             return
-        boundary = self.spark.range(1).select(self._boundary(F.lit(mark)).alias("b")).first()[0]
+        boundary = self._boundary(mark)
         if prev_boundary is not None and boundary < prev_boundary:
             boundary = prev_boundary
         merged = self.merged(self.spark.read.parquet(f"{self.out}/partials").where(F.col("batch_id") <= batch_id))
