@@ -147,3 +147,19 @@ def topic_sentiment_summary(posts: DataFrame) -> DataFrame:
             F.avg("toxicity_score").alias("avg_toxicity"),
         )
     )
+
+
+def campaign_weekly_reach(posts: DataFrame) -> DataFrame:
+    """Posts, impressions and mean engagement per campaign and ISO week of posting (UTC).
+
+    Shows how a campaign paces over time; posts without a campaign or a
+    posting time are left out.
+    """
+    dated = posts.where(F.col("campaign_name").isNotNull() & F.col("posted_at").isNotNull())
+    return dated.groupBy(
+        "campaign_name", F.to_date(F.date_trunc("week", F.col("posted_at"))).alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("impressions").alias("total_impressions"),
+        F.avg("engagement_rate").alias("avg_engagement"),
+    )

@@ -73,3 +73,8 @@ SELECT topic_category, count(*) AS posts,
        count(*) FILTER (WHERE sentiment_label = 'Positive') / count(*) AS positive_share,
        avg(toxicity_score) AS avg_toxicity
 FROM posts WHERE topic_category IS NOT NULL GROUP BY topic_category"""
+
+CAMPAIGN_WEEKLY_REACH_SQL = POSTS + """
+SELECT campaign_name, CAST(date_trunc('week', posted_at) AS DATE) AS week_start, count(*) AS posts,
+       sum(impressions)::BIGINT AS total_impressions, avg(engagement_rate) AS avg_engagement
+FROM posts WHERE campaign_name IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2"""

@@ -163,6 +163,10 @@ def engagement_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.engagement_grouping_sets(posts(spark, data_dir))
 
 
+def campaign_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.campaign_weekly_reach(posts(spark, data_dir))
+
+
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.campaign_performance(posts(spark, data_dir))
 

@@ -46,6 +46,7 @@ CASES = {
     "keyword_engagement": (jobs.keyword_engagement, baselines_sql.KEYWORD_ENGAGEMENT_SQL),
     "engagement_grouping_sets": (jobs.engagement_grouping_sets, analytics_sql.ENGAGEMENT_GROUPING_SETS_SQL),
     "campaign_performance": (jobs.campaign_performance, analytics_sql.CAMPAIGN_PERFORMANCE_SQL),
+    "campaign_weekly_reach": (jobs.campaign_weekly_reach, analytics_sql.CAMPAIGN_WEEKLY_REACH_SQL),
     "brand_product_rollup": (jobs.brand_product_rollup, analytics_sql.BRAND_PRODUCT_ROLLUP_SQL),
     "top_posts_per_platform": (jobs.top_posts_per_platform, analytics_sql.TOP_POSTS_PER_PLATFORM_SQL),
     "platform_engagement_quartiles": (jobs.platform_engagement_quartiles,
