@@ -278,9 +278,13 @@ def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every export file; write the typed rows and the quarantined records."""
     run = new_run_dir(spark, "csv_export_ingest")
     files = csv_exports.spread_files(tables.post_csv_exports(spark, data_dir))
-    accepted, quarantined = csv_exports.parse_exports(files)
+    # Parse once; both tables are written from the cached verdicts.
+    judged = csv_exports.judge_exports(files).persist()
+    accepted, quarantined = csv_exports.split_judged(judged)
     write_table(quarantined, f"{run}/quarantine")
-    return write_table(accepted.drop("exported_at"), f"{run}/parsed_posts")
+    parsed = write_table(accepted.drop("exported_at"), f"{run}/parsed_posts")
+    judged.unpersist()
+    return parsed
 
 
 def csv_upsert_order() -> list:

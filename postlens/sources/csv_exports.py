@@ -92,6 +92,18 @@ def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted: export_id, row_number, the post columns (typed), exported_at.
     quarantined: export_id, row_number, reason.
     """
+    return split_judged(judge_exports(exports))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and quarantined records of ``judge_exports`` output."""
+    accepted = judged.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS, "exported_at")
+    quarantined = judged.where(F.col("reason").isNotNull()).select("export_id", "row_number", "reason")
+    return accepted, quarantined
+
+
+def judge_exports(exports: DataFrame) -> DataFrame:
+    """Every data record of every file, typed, with the reason it is rejected (null if accepted)."""
     content = F.when(F.col("content").startswith(BYTE_ORDER_MARK), F.substring("content", 2, 1 << 30)) \
         .otherwise(F.col("content"))
     records = F.filter(_split(content, RECORD_PATTERN), lambda r: r != F.lit(""))
@@ -127,8 +139,5 @@ def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
                                      F.size("_fields").cast("string")))
         .otherwise(first_bad)
     )
-    judged = rows.select("export_id", "exported_at", "row_number", reason.alias("reason"),
-                         *[v.alias(n) for n, v in parsed.items()])
-    accepted = judged.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS, "exported_at")
-    quarantined = judged.where(F.col("reason").isNotNull()).select("export_id", "row_number", "reason")
-    return accepted, quarantined
+    return rows.select("export_id", "exported_at", "row_number", reason.alias("reason"),
+                       *[v.alias(n) for n, v in parsed.items()])
