@@ -51,11 +51,11 @@ def top_hashtags_per_platform(posts: DataFrame, k: int = 5) -> DataFrame:
     return best.select("platform", "rank", "hashtag", "occurrences")
 
 
-def post_tag_sets(posts: DataFrame) -> DataFrame:
+def post_tag_sets(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each post's distinct, non-empty cleaned hashtags as a sorted array (row-local, no shuffle)."""
     cleaned = F.transform(split_list("hashtags"), clean_token)
     tags = F.array_sort(F.array_distinct(F.filter(cleaned, lambda t: t != F.lit(""))))
-    return posts.select("post_id", tags.alias("tags"))
+    return posts.select("post_id", *keep, tags.alias("tags"))
 
 
 def hashtag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
@@ -88,3 +88,29 @@ def hashtag_clusters(pairs: DataFrame, min_posts: int = 3) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("hashtag"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def hashtag_clusters_by_platform(posts: DataFrame, min_posts: int = 3) -> DataFrame:
+    """Hashtag clusters computed separately on each platform.
+
+    Pairs are counted per platform (a post links its tags on its own platform
+    only); each platform's graph links tags co-used in at least ``min_posts``
+    posts. Nodes are (platform, tag) pairs, so components never cross
+    platforms, and one distributed component search covers every platform.
+    """
+    named = posts.where(F.col("platform").isNotNull())
+    sets = post_tag_sets(named, keep=("platform",)).where(F.size("tags") >= 2)
+    indexed = sets.select("platform", "tags", F.posexplode("tags").alias("_i", "tag_a"))
+    pairs = indexed.select(
+        "platform", "tag_a", F.explode(F.slice(F.col("tags"), F.col("_i") + 2, F.size("tags"))).alias("tag_b")
+    ).groupBy("platform", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("post_count"))
+    strong = pairs.where(F.col("post_count") >= min_posts)
+    def node(tag: str):
+        return F.struct(F.col("platform").alias("platform"), F.col(tag).alias("tag"))
+
+    comp = connected_components(strong.select(node("tag_a").alias("a"), node("tag_b").alias("b")), "a", "b")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node.platform").alias("platform"), F.col("node.tag").alias("hashtag"),
+        F.col("component.tag").alias("cluster_id"), "cluster_size",
+    )

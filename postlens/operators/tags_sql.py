@@ -42,3 +42,19 @@ closure AS (
     SELECT w.node, e.b FROM walk w JOIN edges e ON w.other = e.a)
   SELECT node, min(other) AS cluster_id FROM walk GROUP BY node)
 SELECT node AS hashtag, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM closure"""
+
+HASHTAG_CLUSTERS_BY_PLATFORM_SQL = POSTS_WITH_TOKENS + """,
+tag_sets AS (SELECT DISTINCT post_id, platform, hashtag FROM hashtag_tokens
+             WHERE hashtag IS NOT NULL AND hashtag <> '' AND platform IS NOT NULL),
+strong AS (SELECT a.platform, a.hashtag AS tag_a, b.hashtag AS tag_b
+           FROM tag_sets a JOIN tag_sets b ON a.post_id = b.post_id AND a.hashtag < b.hashtag
+           GROUP BY 1, 2, 3 HAVING count(*) >= 3),
+edges AS (SELECT platform, tag_a AS a, tag_b AS b FROM strong UNION SELECT platform, tag_b, tag_a FROM strong),
+closure AS (
+  WITH RECURSIVE walk(platform, node, other) AS (
+    SELECT platform, a, a FROM edges
+    UNION
+    SELECT w.platform, w.node, e.b FROM walk w JOIN edges e ON w.platform = e.platform AND w.other = e.a)
+  SELECT platform, node, min(other) AS cluster_id FROM walk GROUP BY platform, node)
+SELECT platform, node AS hashtag, cluster_id, count(*) OVER (PARTITION BY platform, cluster_id) AS cluster_size
+FROM closure"""

@@ -227,6 +227,10 @@ def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_clusters(tags.hashtag_pairs(posts(spark, data_dir)))
 
 
+def hashtag_clusters_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.hashtag_clusters_by_platform(posts(spark, data_dir))
+
+
 def approx_distinct_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_per_platform(posts(spark, data_dir))
 

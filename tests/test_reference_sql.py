@@ -62,6 +62,7 @@ CASES = {
     "top_hashtags_per_platform": (jobs.top_hashtags_per_platform, tags_sql.TOP_HASHTAGS_PER_PLATFORM_SQL),
     "hashtag_pairs": (jobs.hashtag_pairs, tags_sql.HASHTAG_PAIRS_SQL),
     "hashtag_clusters": (jobs.hashtag_clusters, tags_sql.HASHTAG_CLUSTERS_SQL),
+    "hashtag_clusters_by_platform": (jobs.hashtag_clusters_by_platform, tags_sql.HASHTAG_CLUSTERS_BY_PLATFORM_SQL),
     "snapshot_latest_metrics": (jobs.snapshot_latest_metrics, snapshots_sql.SNAPSHOT_LATEST_METRICS_SQL),
     "snapshot_growth": (jobs.snapshot_growth, snapshots_sql.SNAPSHOT_GROWTH_SQL),
     "snapshot_enrichment": (jobs.snapshot_enrichment, snapshots_sql.SNAPSHOT_ENRICHMENT_SQL),
