@@ -53,10 +53,12 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     A per-post flag in the state store remembers posts already emitted; within
     a micro-batch the earliest loaded_at wins. The state holds one boolean per
     post ever seen; a RocksDB state store keeps that off the heap. Rows pass
-    through pandas here, so a NaN double arrives as null; every consumer of
-    first deliveries treats NaN rates as missing anyway.
+    through pandas, where a NaN double would turn into null, so doubles travel
+    as their exact text form and are cast back afterwards.
     """
-    schema = deliveries.schema
+    doubles = [f.name for f in deliveries.schema.fields if f.dataType.typeName() == "double"]
+    carried = deliveries.withColumns({c: F.col(c).cast("string") for c in doubles})
+    schema = carried.schema
 
     def keep_first(key, batches, state):
         frames = [b for b in batches if len(b)]
@@ -66,9 +68,10 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
         state.update((True,))
         yield rows.loc[[rows["loaded_at"].idxmin()]]
 
-    return deliveries.groupBy("post_id").applyInPandasWithState(
+    firsts = carried.groupBy("post_id").applyInPandasWithState(
         keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
+    return firsts.withColumns({c: F.col(c).cast("double") for c in doubles})
 
 
 def run_first_deliveries(spark: SparkSession, source: str, checkpoint_dir: str, handle_batch,

@@ -74,9 +74,9 @@ def test_first_delivery_streams(spark, records):
     _write_chunks(records, "loaded_at", src, CHUNKS)
     deliveries.write_first_deliveries(spark, src, f"{base}/firsts", f"{base}/cp", max_files_per_trigger=1)
     firsts = spark.read.parquet(f"{base}/firsts")
-    # The stateful step hands rows through pandas, where NaN doubles become null.
-    doubles = [f.name for f in records.schema.fields if f.dataType.typeName() == "double"]
-    _same(firsts, _batch_firsts(records).withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles}))
+    _same(firsts, _batch_firsts(records))
+    nan_rows = records.where(F.isnan("toxicity_score")).select("post_id").distinct().count()
+    assert nan_rows == 0 or firsts.where(F.isnan("toxicity_score")).count() > 0
 
     counts = deliveries.stream_hashtag_counts(spark, src, f"{base}/counts", f"{base}/cp_counts", 1)
     expected = prepare.explode_hashtags(_batch_firsts(records)).where(F.col("hashtag").isNotNull()) \
