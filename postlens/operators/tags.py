@@ -114,3 +114,26 @@ def hashtag_clusters_by_platform(posts: DataFrame, min_posts: int = 3) -> DataFr
         F.col("node.platform").alias("platform"), F.col("node.tag").alias("hashtag"),
         F.col("component.tag").alias("cluster_id"), "cluster_size",
     )
+
+
+def hashtag_cluster_engagement(posts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per hashtag cluster: tags, posts using any of its tags, their impressions and mean engagement.
+
+    A post counts once per cluster however many of the cluster's tags it uses.
+    Tags are matched to clusters with a join on the tag (one row per clustered
+    tag on the cluster side), then (cluster, post) pairs are made distinct
+    before the per-cluster aggregation, so a post never counts twice.
+    """
+    tokens = explode_hashtags(posts).where(F.col("hashtag").isNotNull()).select("post_id", "hashtag")
+    members = clusters.select("hashtag", "cluster_id")
+    used = tokens.join(members, "hashtag").select("cluster_id", "post_id").distinct()
+    measured = used.join(posts.select("post_id", "impressions", "engagement_rate"), "post_id")
+    per_cluster = measured.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("impressions").alias("total_impressions"),
+        F.avg("engagement_rate").alias("avg_engagement"),
+    )
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("tags"))
+    return sizes.join(per_cluster, "cluster_id").select(
+        "cluster_id", "tags", "posts", "total_impressions", "avg_engagement"
+    )

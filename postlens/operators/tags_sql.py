@@ -58,3 +58,13 @@ closure AS (
   SELECT platform, node, min(other) AS cluster_id FROM walk GROUP BY platform, node)
 SELECT platform, node AS hashtag, cluster_id, count(*) OVER (PARTITION BY platform, cluster_id) AS cluster_size
 FROM closure"""
+
+HASHTAG_CLUSTER_ENGAGEMENT_SQL = HASHTAG_CLUSTERS_SQL.replace(
+    "SELECT node AS hashtag, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM closure",
+    """, members AS (SELECT node AS hashtag, cluster_id FROM closure),
+used AS (SELECT DISTINCT m.cluster_id, t.post_id FROM hashtag_tokens t JOIN members m ON t.hashtag = m.hashtag)
+SELECT u.cluster_id, (SELECT count(*) FROM members m WHERE m.cluster_id = u.cluster_id) AS tags,
+       count(*) AS posts, sum(p.impressions)::BIGINT AS total_impressions,
+       avg(p.engagement_rate) AS avg_engagement
+FROM used u JOIN posts p ON u.post_id = p.post_id GROUP BY u.cluster_id""",
+)

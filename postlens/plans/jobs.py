@@ -227,6 +227,11 @@ def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_clusters(tags.hashtag_pairs(posts(spark, data_dir)))
 
 
+def hashtag_cluster_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = posts(spark, data_dir)
+    return tags.hashtag_cluster_engagement(current, tags.hashtag_clusters(tags.hashtag_pairs(current)))
+
+
 def hashtag_clusters_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_clusters_by_platform(posts(spark, data_dir))
 

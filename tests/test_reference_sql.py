@@ -63,6 +63,7 @@ CASES = {
     "hashtag_pairs": (jobs.hashtag_pairs, tags_sql.HASHTAG_PAIRS_SQL),
     "hashtag_clusters": (jobs.hashtag_clusters, tags_sql.HASHTAG_CLUSTERS_SQL),
     "hashtag_clusters_by_platform": (jobs.hashtag_clusters_by_platform, tags_sql.HASHTAG_CLUSTERS_BY_PLATFORM_SQL),
+    "hashtag_cluster_engagement": (jobs.hashtag_cluster_engagement, tags_sql.HASHTAG_CLUSTER_ENGAGEMENT_SQL),
     "snapshot_latest_metrics": (jobs.snapshot_latest_metrics, snapshots_sql.SNAPSHOT_LATEST_METRICS_SQL),
     "snapshot_growth": (jobs.snapshot_growth, snapshots_sql.SNAPSHOT_GROWTH_SQL),
     "snapshot_enrichment": (jobs.snapshot_enrichment, snapshots_sql.SNAPSHOT_ENRICHMENT_SQL),
