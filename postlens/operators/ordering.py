@@ -85,7 +85,9 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
     group = list(group)
     values = df.select(*group, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     ranked = positions(values, [F.col("_v").asc()], group, pos_col="_pos")
-    counts = values.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col))
+    # The group sizes are the highest positions: read from the checkpointed
+    # rows, not by scanning the source again.
+    counts = ranked.groupBy(*group).agg(F.max("_pos").cast("long").alias(count_col))
 
     # Zero-based positions each quantile needs, per group.
     wanted = counts
