@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import mixing, personal_data, piece_codec, piece_counts, toxicity, warc
+from postlens.llm import near_duplicates as near
+from postlens.llm import fingerprints, mixing, personal_data, piece_codec, piece_counts, toxicity, warc
+from postlens.llm.repeated_passages import remove_repeated
+from postlens.llm.vector_links import link_vectors
 from postlens.llm.vocabulary import load_vocabulary
 from postlens.session import new_run_dir
 from postlens.sources.tables import read_table
@@ -50,3 +53,23 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *[f"n_{k}" for k in personal_data.KINDS],
                         F.sha2(F.col("base_spans"), 256).alias("base_sha256"), "spans")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and estimate how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their three-word shingles."""
+    return near.near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors with equal labels."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 400-byte strings that occur elsewhere."""
+    return remove_repeated(read_table(spark, data_dir, "documents")).drop("kept")

@@ -186,6 +186,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
 
 
+def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str) -> DataFrame:
+    """``docs`` with the score of ``score_toxicity`` as column ``to``, without a join."""
+
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = model.scorer()
+        for texts in batches:
+            yield pd.Series([scorer(t) for t in texts], dtype=float)
+
+    return docs.withColumn(to, F.pandas_udf(score, "double")("text"))
+
+
 def held_out(doc_id="doc_id"):
     """Whether a document's label is kept for judging the scores: a third of all ids, by their checksum."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
