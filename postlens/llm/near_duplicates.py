@@ -24,11 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.batches import whole_groups
 from postlens.llm.words import mix, shingle_sets
 from postlens.operators.graph import connected_components
 from postlens.session import cut_lineage
 
 CHUNK = 5
+BLOCK = 512
 MISSED = 1e-5
 
 
@@ -95,6 +97,41 @@ def _keys(nodes: DataFrame, symbols: int) -> DataFrame:
     return nodes.select("node", "signature").mapInPandas(keys, "key long, node long")
 
 
+def _close_pairs(members: DataFrame, nodes: DataFrame, symbols: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a key, within the signature distance and of similar set sizes.
+
+    ``members`` has (key, node, component). Keys with many members are dealt
+    out as pairs of blocks; pairs beyond the distance never leave their task.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    keys = ["key", "low", "high"]
+    dealt = (
+        members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key")
+        .withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "node", "component")
+        .join(nodes, "node").select(*keys, "node", "component", "signature", "n_shingles")
+    )
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf, starts in whole_groups(batches, keys):
+            signature = np.frombuffer(b"".join(pdf["signature"]), dtype=np.uint16).reshape(-1, symbols)
+            node, component, size = (pdf[c].to_numpy() for c in ("node", "component", "n_shingles"))
+            found = []
+            for start, end in zip(starts[:-1], starts[1:], strict=True):
+                c, n = component[start:end], size[start:end]
+                a, b = np.nonzero((c[:, None] < c) & (100 * n[:, None] >= percent * n) & (100 * n >= percent * n[:, None]))
+                for i in range(0, len(a), 100_000):
+                    one, other = a[i : i + 100_000] + start, b[i : i + 100_000] + start
+                    near = (signature[one] != signature[other]).sum(1) < 2 * symbols // CHUNK
+                    found.append((node[one[near]], node[other[near]]))
+            if found:
+                one, other = map(np.concatenate, zip(*found, strict=True))
+                yield pd.DataFrame({"a": one, "b": other}).drop_duplicates()
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -116,7 +153,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     symbols = CHUNK * chunks_for(percent / 100)
     described = cut_lineage(_described(docs, width, symbols))
     filled = described.where("n_shingles > 0")
-    nodes = cut_lineage(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+    nodes = cut_lineage(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
+                                                               F.first("n_shingles").alias("n_shingles")))
     shared = _keys(nodes, symbols).groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
     members = cut_lineage(_keys(nodes, symbols).join(shared.select("key"), "key"))
 
@@ -141,9 +179,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             break
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(_relabel(labels, links))
-    one = placed.join(mixed.select("key"), "key")
-    other = one.select("key", F.col("node").alias("b"), F.col("component").alias("of"))
-    pairs = one.withColumnRenamed("node", "a").join(other, "key").where("component < of").select("a", "b").distinct()
+    left = placed.join(mixed.select("key"), "key")
+    pairs = _close_pairs(left, nodes, symbols, percent).distinct()
     found = cut_lineage(_linked(pairs, sets, percent))
     if not found.isEmpty():
         labels = _relabel(labels, found if links is None else links.unionByName(found))
