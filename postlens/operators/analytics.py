@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import utc_week
 from postlens.functions.rates import nan_to_null
 from postlens.operators.ordering import exact_quantiles, positions, top_k_per_group
 from postlens.operators.profile import QUARTILES
@@ -157,7 +158,7 @@ def campaign_weekly_reach(posts: DataFrame) -> DataFrame:
     """
     dated = posts.where(F.col("campaign_name").isNotNull() & F.col("posted_at").isNotNull())
     return dated.groupBy(
-        "campaign_name", F.to_date(F.date_trunc("week", F.col("posted_at"))).alias("week_start")
+        "campaign_name", utc_week("posted_at").alias("week_start")
     ).agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("impressions").alias("total_impressions"),

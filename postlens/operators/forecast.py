@@ -175,9 +175,9 @@ def encode_slots(encoder: PipelineModel, candidates: DataFrame) -> DataFrame:
 
 # --- forests ------------------------------------------------------------------
 
-def stable_order(training: DataFrame, partitions: int | None = None) -> DataFrame:
-    """A fixed row placement, so a seeded fit is repeatable on the same rows."""
-    n = partitions or training.sparkSession.sparkContext.defaultParallelism
+def stable_order(training: DataFrame) -> DataFrame:
+    """A row placement that depends on the rows only, so a seeded fit is repeatable on any number of cores."""
+    n = max(1, min(1000, training.count() // 4000))
     return training.repartition(n, "post_id").sortWithinPartitions("post_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import utc_week
 from postlens.functions.text import clean_token, split_list
 from postlens.operators.graph import connected_components
 from postlens.operators.ordering import top_k_per_group
@@ -33,7 +34,7 @@ def weekly_keyword_trend(posts: DataFrame) -> DataFrame:
     """Keyword occurrences per ISO week (Monday start, UTC) of posting."""
     tokens = explode_keywords(posts, keep=("posted_at",))
     dated = tokens.where(F.col("keyword").isNotNull() & F.col("posted_at").isNotNull()).withColumn(
-        "week_start", F.to_date(F.date_trunc("week", F.col("posted_at")))
+        "week_start", utc_week("posted_at")
     )
     return dated.groupBy("week_start", "keyword").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("post_id").alias("posts")

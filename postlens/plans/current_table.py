@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postlens.plans.io import read_batches
 from postlens.sources.posts import latest_per_key
 
 
@@ -25,6 +27,6 @@ def append_changes(rows: DataFrame, table_dir: str, batch_id: int, key: str, ord
 
 
 def read_current(spark: SparkSession, table_dir: str, key: str, order: Sequence[Column],
-                 columns: Sequence[str]) -> DataFrame:
-    changes = spark.read.parquet(table_dir)
+                 columns: Sequence[str], schema: T.StructType) -> DataFrame:
+    changes = read_batches(spark, table_dir, schema)
     return latest_per_key(changes, key, list(order)).select(*columns)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import advice, baselines, forecast, prepare, rankings
-from postlens.plans.io import write_table
+from postlens.plans.io import table_version, write_table
 from postlens.session import new_run_dir
 from postlens.sources import posts as post_source
 from postlens.sources import tables
 from postlens.schema import FEATURES, LABEL, PREDICTION_COLUMNS, TARGETS
 
-_TRAINED: dict[tuple[str, str], forecast.ForecastModels] = {}
+_TRAINED: dict[tuple, forecast.ForecastModels] = {}
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def save_models(models: forecast.ForecastModels, folder: str) -> None:
 
 
 def trained_models(spark: SparkSession, data_dir: str) -> forecast.ForecastModels:
-    """Fit (once per session and data folder) and save the forecast models."""
-    key = (spark.sparkContext.applicationId, str(data_dir))
+    """Fit and save the forecast models, once per session and state of the data folder's posts."""
+    key = (spark.sparkContext.applicationId, str(data_dir), table_version(spark, f"{data_dir.rstrip('/')}/post_records.parquet"))
     if key not in _TRAINED:
         models = forecast.fit_forecast_models(training_rows(spark, data_dir))
         run = new_run_dir(spark, "forecast_models")

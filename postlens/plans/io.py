@@ -8,6 +8,7 @@ returned: downstream steps then start from files, not from the whole lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -24,3 +25,17 @@ def path_exists(spark, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def read_batches(spark, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table written in batches, tagged by ``batch_id``; without rows if no batch has written any."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = T.StructType([f for f in schema if f.name != "batch_id"]).add("batch_id", T.IntegerType())
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def table_version(spark, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of each file of a table: they differ once the table has changed."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.operators import analytics, baselines, prepare, profile, rankings, sketches, snapshots, tags
 from postlens.plans import current_table
 from postlens.plans.io import path_exists, write_table
-from postlens.schema import POST_COLUMNS
+from postlens.schema import POST_COLUMNS, POST_RECORD_SCHEMA
 from postlens.session import new_run_dir
 from postlens.sources import csv_exports, tables
 from postlens.sources import posts as post_source
@@ -262,7 +262,8 @@ def post_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all deliveries into a fresh current-posts table and read it back."""
     table = f"{new_run_dir(spark, 'post_delivery_merge')}/current_posts"
     current_table.append_changes(tables.post_records(spark, data_dir), table, 0, "post_id", delivery_order())
-    return current_table.read_current(spark, table, "post_id", delivery_order(), CURRENT_POST_COLUMNS)
+    return current_table.read_current(spark, table, "post_id", delivery_order(), CURRENT_POST_COLUMNS,
+                                      POST_RECORD_SCHEMA)
 
 
 def snapshot_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +287,7 @@ def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every export file; write the typed rows and the quarantined records."""
     run = new_run_dir(spark, "csv_export_ingest")
-    files = csv_exports.spread_files(tables.post_csv_exports(spark, data_dir))
+    files = tables.post_csv_exports(spark, data_dir)
     # Parse once; both tables are written from the cached verdicts.
     judged = csv_exports.judge_exports(files).persist()
     accepted, quarantined = csv_exports.split_judged(judged)
@@ -325,5 +326,6 @@ def apply_csv_exports(spark: SparkSession, exports: DataFrame, table_dir: str, b
 def csv_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post over all export files, the newest export winning."""
     table = f"{new_run_dir(spark, 'csv_posts_upsert')}/csv_posts"
-    apply_csv_exports(spark, csv_exports.spread_files(tables.post_csv_exports(spark, data_dir)), table, 0)
-    return current_table.read_current(spark, f"{table}/changes", "post_id", csv_upsert_order(), CSV_CURRENT_COLUMNS)
+    apply_csv_exports(spark, tables.post_csv_exports(spark, data_dir), table, 0)
+    return current_table.read_current(spark, f"{table}/changes", "post_id", csv_upsert_order(), CSV_CURRENT_COLUMNS,
+                                      csv_exports.ACCEPTED_WITH_TIME_SCHEMA)

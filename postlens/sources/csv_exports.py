@@ -27,19 +27,26 @@ MISSING_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# One record: quoted sections (which may span lines) or any other character but a line end.
-RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n])*+)(?:\r\n|\n|$)'
-# One field: a quoted section, or text up to the next comma, starting at the start of the
-# record or right after a comma. The comma is looked behind, not consumed, so an empty
-# field never makes the matcher skip the character that follows it.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*+"|[^,]*+)'
+# A field that opens with a double quote runs to its closing quote and may span lines; any
+# other quote is text. A carriage return ends a record only together with a line feed.
+QUOTED_PATTERN = r'"(?:[^"]|"")*+"'
+FIELD = rf'(?:{QUOTED_PATTERN})?+(?:[^,\r\n]|\r(?!\n))*+'
+RECORD_PATTERN = rf'({FIELD}(?:,{FIELD})*+)(?:\r\n|\n|$)'
+# The comma before a field is looked behind, not consumed, so an empty field never makes
+# the matcher skip the character that follows it.
+FIELD_PATTERN = rf'(?:^|(?<=,))({FIELD})'
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 BYTE_ORDER_MARK = "﻿"
 
-ACCEPTED_COLUMNS = ("export_id", "row_number", *[n for n, _ in POST_FIELDS])
+ACCEPTED_SCHEMA = T.StructType([
+    T.StructField("export_id", T.LongType()), T.StructField("row_number", T.LongType()),
+    *[T.StructField(name, dtype) for name, dtype in POST_FIELDS],
+])
+ACCEPTED_WITH_TIME_SCHEMA = T.StructType([*ACCEPTED_SCHEMA.fields, T.StructField("exported_at", T.TimestampType())])
+ACCEPTED_COLUMNS = tuple(ACCEPTED_SCHEMA.names)
 
 
 def _split(text: Column, pattern: str) -> Column:
@@ -47,9 +54,10 @@ def _split(text: Column, pattern: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """The text inside the quotes, and what follows the closing quote as it stands."""
+    quoted = F.regexp_extract(field, f"^{QUOTED_PATTERN}", 0)
+    inner = F.regexp_replace(F.substring(quoted, F.lit(2), F.length(quoted) - 2), '""', '"')
+    return F.when(quoted != "", F.concat(inner, F.substring(field, F.length(quoted) + 1, F.length(field)))).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
@@ -73,19 +81,6 @@ def _typed(name: str, dtype: T.DataType, raw: Column) -> tuple[Column, Column]:
     return parsed, value.isNull() | parsed.isNotNull()
 
 
-def spread_files(exports: DataFrame) -> DataFrame:
-    """Spread files over all cores when the input has fewer partitions than cores.
-
-    Each file is parsed by one task, so a handful of large files stored in one
-    partition would parse one after another. A large input already has more
-    partitions than cores and is left as it is (no shuffle of file contents).
-    """
-    cores = exports.sparkSession.sparkContext.defaultParallelism
-    if exports.rdd.getNumPartitions() < cores:
-        return exports.repartition(cores, "export_id")
-    return exports
-
-
 def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) records of export files.
 
@@ -104,7 +99,7 @@ def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def judge_exports(exports: DataFrame) -> DataFrame:
     """Every data record of every file, typed, with the reason it is rejected (null if accepted)."""
-    content = F.when(F.col("content").startswith(BYTE_ORDER_MARK), F.substring("content", 2, 1 << 30)) \
+    content = F.when(F.col("content").startswith(BYTE_ORDER_MARK), F.expr("substring(content, 2)")) \
         .otherwise(F.col("content"))
     records = F.filter(_split(content, RECORD_PATTERN), lambda r: r != F.lit(""))
     files = exports.select("export_id", "exported_at", records.alias("_records")).select(

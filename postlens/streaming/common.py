@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.plans.io import read_batches
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -43,9 +46,9 @@ def append_tagged(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
 
 
-def tagged(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+def tagged(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType | str) -> DataFrame:
     """Rows written by ``append_tagged``, one per (batch, key): retried batches collapse."""
-    return spark.read.parquet(path).dropDuplicates([BATCH_COLUMN, *key])
+    return read_batches(spark, path, schema).dropDuplicates([BATCH_COLUMN, *key])
 
 
 def for_each_batch(fn: Callable[[DataFrame, int], None]):

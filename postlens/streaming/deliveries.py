@@ -13,7 +13,8 @@ from postlens.functions.rates import normalize_rate
 from postlens.functions.text import clean_token, split_list
 from postlens.operators.ordering import top_k_per_group
 from postlens.plans import current_table
-from postlens.plans.io import path_exists
+from postlens.plans.io import path_exists, read_batches
+from postlens.schema import POST_RECORD_SCHEMA
 from postlens.streaming.common import append_tagged, for_each_batch, run_available, table_stream, tagged
 
 LATE_AFTER_HOURS = 48  # a post first loaded later than this after posting is late
@@ -42,7 +43,7 @@ def stream_post_upsert(spark: SparkSession, source: str, table_dir: str, checkpo
         current_table.append_changes(batch, table_dir, batch_id, "post_id", delivery_order())
 
     run_available(deliveries.writeStream.foreachBatch(for_each_batch(upsert)), checkpoint_dir)
-    return current_table.read_current(spark, table_dir, "post_id", delivery_order(), columns)
+    return current_table.read_current(spark, table_dir, "post_id", delivery_order(), columns, POST_RECORD_SCHEMA)
 
 
 # --- first deliveries -------------------------------------------------------------
@@ -115,9 +116,7 @@ def stream_hashtag_counts(spark: SparkSession, source: str, table_dir: str, chec
 
 def hashtag_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The running count of every hashtag."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], "hashtag string, occurrences long")
-    rows = tagged(spark, table_dir, ["hashtag"])
+    rows = tagged(spark, table_dir, ["hashtag"], "hashtag string, occurrences long")
     return rows.groupBy("hashtag").agg(F.sum("occurrences").cast("long").alias("occurrences"))
 
 
@@ -142,8 +141,12 @@ class WindowCloser:
     the partials merge by sum.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, keys: list[str], window_hours: int):
-        self.spark, self.out, self.keys, self.hours = spark, out_dir, keys, window_hours
+    def __init__(self, spark: SparkSession, out_dir: str, keys: list[str], window_hours: int,
+                 partials: str):
+        self.spark, self.out, self.keys, self.hours, self.schema = spark, out_dir, keys, window_hours, partials
+
+    def partials(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.out}/partials", self.schema)
 
     def _boundary(self, mark):
         # Windows starting before this instant have ended at least 48 hours before the mark.
@@ -165,7 +168,7 @@ class WindowCloser:
         boundary = self._boundary(mark)
         if prev_boundary is not None and boundary < prev_boundary:
             boundary = prev_boundary
-        merged = self.merged(self.spark.read.parquet(f"{self.out}/partials").where(F.col("batch_id") <= batch_id))
+        merged = self.merged(self.partials().where(F.col("batch_id") <= batch_id))
         closing = merged.where(F.col("window_start") < F.lit(boundary))
         if prev_boundary is not None:
             closing = closing.where(F.col("window_start") >= F.lit(prev_boundary))
@@ -180,10 +183,10 @@ class WindowCloser:
 
     def result(self, finish, unique: list[str]) -> DataFrame:
         """Closed windows, plus the windows still open when the replay ended."""
-        closed = tagged(self.spark, f"{self.out}/closed", unique).drop("batch_id").dropDuplicates(unique)
+        closed = tagged(self.spark, f"{self.out}/closed", unique, finish(self.merged(self.partials())).schema).drop("batch_id").dropDuplicates(unique)
         marks = self.marks()
         last = marks.agg(F.max("boundary")).first()[0] if marks is not None else None
-        merged = self.merged(self.spark.read.parquet(f"{self.out}/partials"))
+        merged = self.merged(self.partials())
         still_open = merged if last is None else merged.where(F.col("window_start") >= F.lit(last))
         return closed.unionByName(finish(still_open))
 
@@ -206,14 +209,13 @@ def _hourly_finish(merged: DataFrame) -> DataFrame:
 def stream_platform_hourly_engagement(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly posts and mean engagement per platform, each window written once it is final."""
-    closer = WindowCloser(spark, out_dir, ["platform"], 1)
+    closer = WindowCloser(spark, out_dir, ["platform"], 1,
+                          "platform string, window_start timestamp, posts long, rate_sum double, rate_n long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         closer.handle(_hourly_partials(batch), batch, batch_id, _hourly_finish)
 
     run_first_deliveries(spark, source, checkpoint_dir, handle, max_files_per_trigger)
-    if not path_exists(spark, f"{out_dir}/partials"):
-        return spark.createDataFrame([], "platform string, window_start timestamp, posts long, avg_engagement double")
     return closer.result(_hourly_finish, ["platform", "window_start"])
 
 
@@ -234,12 +236,10 @@ def _top3(merged: DataFrame) -> DataFrame:
 def stream_trending_hashtags(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Top three hashtags per sliding 24-hour window (hourly starts), written once final."""
-    closer = WindowCloser(spark, out_dir, ["hashtag"], 24)
+    closer = WindowCloser(spark, out_dir, ["hashtag"], 24, "hashtag string, window_start timestamp, occurrences long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         closer.handle(_trending_partials(batch), batch, batch_id, _top3)
 
     run_first_deliveries(spark, source, checkpoint_dir, handle, max_files_per_trigger)
-    if not path_exists(spark, f"{out_dir}/partials"):
-        return spark.createDataFrame([], "window_start timestamp, rank long, hashtag string, occurrences long")
     return closer.result(_top3, ["window_start", "rank"])

@@ -11,6 +11,8 @@ from postlens.streaming.common import append_tagged, for_each_batch, run_availab
 
 SCORED_COLUMNS = ["candidate_id", *[PREDICTION_COLUMNS[t] for t in TARGETS], EMOTION_PREDICTION]
 
+SCORED_SCHEMA = ", ".join(["candidate_id long", *[f"{PREDICTION_COLUMNS[t]} double" for t in TARGETS], f"{EMOTION_PREDICTION} string"])
+
 
 def stream_scoring(spark: SparkSession, source: str, models: forecast.ForecastModels, training: DataFrame,
                    out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,5 +28,5 @@ def stream_scoring(spark: SparkSession, source: str, models: forecast.ForecastMo
         checked.unpersist()
 
     run_available(submissions.writeStream.foreachBatch(for_each_batch(score)), checkpoint_dir)
-    scored = tagged(spark, f"{out_dir}/scored_candidates", ["candidate_id"])
+    scored = tagged(spark, f"{out_dir}/scored_candidates", ["candidate_id"], SCORED_SCHEMA)
     return scored.dropDuplicates(["candidate_id"]).select(*SCORED_COLUMNS)

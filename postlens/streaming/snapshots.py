@@ -26,7 +26,7 @@ def stream_latest_metrics(spark: SparkSession, source: str, table_dir: str, chec
         current_table.append_changes(batch, table_dir, batch_id, "post_id", latest_order())
 
     run_available(snapshots.writeStream.foreachBatch(for_each_batch(upsert)), checkpoint_dir)
-    return current_table.read_current(spark, table_dir, "post_id", latest_order(), LATEST_COLUMNS)
+    return current_table.read_current(spark, table_dir, "post_id", latest_order(), LATEST_COLUMNS, snapshots.schema)
 
 
 def _growth_parts(df: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_snapshot_growth(spark: SparkSession, source: str, table_dir: str, che
         append_tagged(_growth_parts(batch), table_dir, batch_id)
 
     run_available(distinct.writeStream.foreachBatch(for_each_batch(save)), checkpoint_dir)
-    parts = tagged(spark, table_dir, ["post_id"])
+    parts = tagged(spark, table_dir, ["post_id"], _growth_parts(distinct).schema)
     order = F.struct(F.col("first.captured_at"), F.col("first.snapshot_id"))
     last_order = F.struct(F.col("last.captured_at"), F.col("last.snapshot_id"))
     merged = parts.groupBy("post_id").agg(
@@ -87,4 +87,5 @@ def stream_snapshot_enrichment(spark: SparkSession, source: str, current_posts:
                       f"{out_dir}/unknown_posts", batch_id)
 
     run_available(distinct.writeStream.foreachBatch(for_each_batch(save)), checkpoint_dir)
-    return tagged(spark, f"{out_dir}/enriched", ["snapshot_id"]).drop("batch_id").dropDuplicates(["snapshot_id"])
+    schema = "snapshot_id long, post_id long, captured_at timestamp, platform string, campaign_name string, impressions long"
+    return tagged(spark, f"{out_dir}/enriched", ["snapshot_id"], schema).drop("batch_id").dropDuplicates(["snapshot_id"])

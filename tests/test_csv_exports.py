@@ -60,3 +60,22 @@ def test_odd_files(spark):
     assert set(reasons) == {(1, 3), (1, 4), (1, 5), (2, 1)}
     assert reasons[(2, 1)] == "header lacks post_id"
     assert reasons[(1, 4)] == "unparsable posted_at"
+
+
+def test_every_record_is_accounted_for(spark):
+    # A made-up file with stray quotes, a lone carriage return, text after a closing quote and an unclosed quote.
+    content = (
+        "post_id,text_content,platform\n"
+        '1,5" screen,Pixly\n'
+        '2,a\rb,Pixly\r\n'
+        '3,"said ""no""" twice,Pixly\n'
+        '4,"",Pixly\n'
+        '5,"never closed,Pixly\n'
+        "6,last,Pixly\n"
+    )
+    exports = spark.createDataFrame([(1, "a.csv", None, content)],
+                                    "export_id long, file_name string, exported_at timestamp, content string")
+    accepted, quarantined = parse_exports(exports)
+    texts = {r.post_id: r.text_content for r in accepted.collect()}
+    assert texts == {1: '5" screen', 2: "a\rb", 3: 'said "no" twice', 4: None, 5: '"never closed', 6: "last"}
+    assert quarantined.count() == 0

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from postlens.sources.csv_exports import ACCEPTED_WITH_TIME_SCHEMA
 from postlens.plans import current_table, jobs
 from postlens.sources import csv_exports
 from postlens.sources.posts import latest_deliveries
@@ -18,7 +19,8 @@ def test_redelivering_a_subset_changes_nothing(spark, data_root):
     current_table.append_changes(records, table, 0, "post_id", jobs.delivery_order())
     # An old subset delivered again, after the newer versions.
     current_table.append_changes(records.where(F.col("post_id") % 3 == 0), table, 1, "post_id", jobs.delivery_order())
-    result = current_table.read_current(spark, table, "post_id", jobs.delivery_order(), jobs.CURRENT_POST_COLUMNS)
+    result = current_table.read_current(spark, table, "post_id", jobs.delivery_order(), jobs.CURRENT_POST_COLUMNS,
+                                        records.schema)
     _same(result, latest_deliveries(records))
     assert result.count() == records.select("post_id").distinct().count()
 
@@ -32,7 +34,7 @@ def test_csv_upsert_ignores_order_and_batches(spark, data_root):
     jobs.apply_csv_exports(spark, exports, split, 1)  # odd files new, even ones skipped as applied
     jobs.apply_csv_exports(spark, exports, split, 2)  # everything applied already
     read = [current_table.read_current(spark, f"{t}/changes", "post_id", jobs.csv_upsert_order(),
-                                       jobs.CSV_CURRENT_COLUMNS) for t in (one, split)]
+                                       jobs.CSV_CURRENT_COLUMNS, ACCEPTED_WITH_TIME_SCHEMA) for t in (one, split)]
     _same(read[0], read[1])
     applied = spark.read.parquet(f"{split}/applied_files").select("export_id").distinct().count()
     assert applied == exports.count()
