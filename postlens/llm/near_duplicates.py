@@ -31,6 +31,7 @@ from postlens.session import cut_lineage
 
 CHUNK = 5
 BLOCK = 512
+SLACK = 3
 MISSED = 1e-5
 
 
@@ -97,11 +98,14 @@ def _keys(nodes: DataFrame, symbols: int) -> DataFrame:
     return nodes.select("node", "signature").mapInPandas(keys, "key long, node long")
 
 
-def _close_pairs(members: DataFrame, nodes: DataFrame, symbols: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that share a key, within the signature distance and of similar set sizes.
+def _close_pairs(members: DataFrame, nodes: DataFrame, sets: DataFrame, symbols: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a key and whose sets, cut to 32-bit hashes, reach the similarity.
 
     ``members`` has (key, node, component). Keys with many members are dealt
-    out as pairs of blocks; pairs beyond the distance never leave their task.
+    out as pairs of blocks. A pair is compared where it shares its first key;
+    pairs that fall short never leave their task. Equal short hashes within a
+    set hide a few shingles; the comparison allows for more than these, and the
+    pairs that pass are compared in full afterwards.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     keys = ["key", "low", "high"]
@@ -110,24 +114,32 @@ def _close_pairs(members: DataFrame, nodes: DataFrame, symbols: int, percent: in
         .withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "node", "component")
-        .join(nodes, "node").select(*keys, "node", "component", "signature", "n_shingles")
+        .join(nodes, "node").join(sets.select("node", "brief"), "node").select(*keys, "node", "component", "signature", "n_shingles", "brief")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf, starts in whole_groups(batches, keys):
             signature = np.frombuffer(b"".join(pdf["signature"]), dtype=np.uint16).reshape(-1, symbols)
             node, component, size = (pdf[c].to_numpy() for c in ("node", "component", "n_shingles"))
+            key, brief = pdf["key"].to_numpy(), [np.frombuffer(x, dtype=np.uint32) for x in pdf["brief"]]
             found = []
             for start, end in zip(starts[:-1], starts[1:], strict=True):
-                c, n = component[start:end], size[start:end]
+                c, n, own = component[start:end], size[start:end], chunk_keys(signature[start:end])
+                earlier = own[:, : int(np.argmax(own[0] == key[start]))]
                 a, b = np.nonzero((c[:, None] < c) & (100 * n[:, None] >= percent * n) & (100 * n >= percent * n[:, None]))
                 for i in range(0, len(a), 100_000):
-                    one, other = a[i : i + 100_000] + start, b[i : i + 100_000] + start
+                    one, other = a[i : i + 100_000], b[i : i + 100_000]
+                    new = ~(earlier[one] == earlier[other]).any(1)
+                    one, other = one[new] + start, other[new] + start
                     near = (signature[one] != signature[other]).sum(1) < 2 * symbols // CHUNK
-                    found.append((node[one[near]], node[other[near]]))
+                    close = [(x, y) for x, y in zip(one[near].tolist(), other[near].tolist(), strict=True) if (100 + percent) * (
+                        len(np.intersect1d(brief[x], brief[y], assume_unique=True)) + SLACK + size[x] * size[y] / 2**30) >= percent * (size[x] + size[y])]
+                    if close:
+                        x, y = np.array(close).T
+                        found.append((node[x], node[y]))
             if found:
                 one, other = map(np.concatenate, zip(*found, strict=True))
-                yield pd.DataFrame({"a": one, "b": other}).drop_duplicates()
+                yield pd.DataFrame({"a": one, "b": other})
 
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
 
@@ -160,11 +172,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({"node": pdf["doc_id"], "shingles": [s.view(np.int64) for s in shingle_sets(pdf["text"], width)]})
+            found = shingle_sets(pdf["text"], width)
+            yield pd.DataFrame({"node": pdf["doc_id"], "shingles": [s.view(np.int64) for s in found],
+                                "brief": [np.unique(s.astype(np.uint32)).tobytes() for s in found]})
 
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(
-        shingles, "node long, shingles array<long>"))
+        shingles, "node long, shingles array<long>, brief binary"))
 
     labels = cut_lineage(members.select("node").distinct().withColumn("component", F.col("node")))
     links = None
@@ -180,7 +194,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(_relabel(labels, links))
     left = placed.join(mixed.select("key"), "key")
-    pairs = _close_pairs(left, nodes, symbols, percent).distinct()
+    pairs = _close_pairs(left, nodes, sets, symbols, percent).distinct()
     found = cut_lineage(_linked(pairs, sets, percent))
     if not found.isEmpty():
         labels = _relabel(labels, found if links is None else links.unionByName(found))
