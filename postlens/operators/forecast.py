@@ -92,18 +92,15 @@ def feature_domains(training: DataFrame) -> DataFrame:
 
 # --- encoding -----------------------------------------------------------------
 
-def vocabulary(training: DataFrame, min_count: int = 1) -> dict[str, list[str]]:
-    """Sorted distinct training values per feature, each used by at least ``min_count`` rows.
+def vocabulary(training: DataFrame) -> dict[str, list[str]]:
+    """Sorted distinct training values per feature.
 
     This is the one step that brings data to the driver: like any one-hot
     encoder, the model needs its vocabulary, whose size is the number of
-    distinct feature values, not the number of rows. With the default of 1
-    every seen value gets a slot; a larger ``min_count`` bounds the vocabulary
-    of very large tables, and rarer values then encode like unseen ones.
+    distinct feature values, not the number of rows.
     """
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-    counted = training.select(F.inline(pairs)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    kept = counted.where(F.col("n") >= min_count).select("feature", "value")
+    kept = training.select(F.inline(pairs)).select("feature", "value").distinct()
     rows = kept.groupBy("feature").agg(F.array_sort(F.collect_list("value")).alias("v"))
     found = {r["feature"]: list(r["v"]) for r in rows.collect()}
     return {f: found.get(f, []) for f in FEATURES}
@@ -114,13 +111,13 @@ def vocabulary(training: DataFrame, min_count: int = 1) -> dict[str, list[str]]:
 KEY_PREFIX = "="
 
 
-def fit_encoder(training: DataFrame, min_count: int = 1) -> PipelineModel:
+def fit_encoder(training: DataFrame) -> PipelineModel:
     """Index each feature over its code-point-sorted training values, then one-hot encode.
 
     handleInvalid='keep' sends an unseen value to one extra index, which
     dropLast=True removes, so unseen values encode as all zeros.
     """
-    vocab = vocabulary(training, min_count)
+    vocab = vocabulary(training)
     keys = ", ".join(f"concat('{KEY_PREFIX}', {f}) AS _{f}_key" for f in FEATURES)
     prefix = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
     indexers = [

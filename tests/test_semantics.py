@@ -200,17 +200,3 @@ def test_candidates_validated_and_encoded(spark):
     # day: Mon 0, Tue 1 | language: en 2, es 3 | platform: P 4, Q 5 | keyword: '' 6, k 7 | hashtag: #g 8, #h 9 | c 10
     assert slots[10] == ([0, 3, 4, 7, 9, 10], 11)
     assert slots[12] == ([2, 6, 9, 10], 11)
-
-
-def test_rare_values_can_be_left_out_of_the_vocabulary(spark):
-    training = spark.createDataFrame(
-        [(i, "Mon", "en", "P", "k" if i < 3 else "rare", "#h", "c") for i in range(4)],
-        "post_id long, day_of_week string, language string, platform string, primary_keyword string, "
-        "primary_hashtag string, campaign_name string",
-    )
-    assert forecast.vocabulary(training)["primary_keyword"] == ["k", "rare"]
-    assert forecast.vocabulary(training, min_count=2)["primary_keyword"] == ["k"]
-    encoder = forecast.fit_encoder(training, min_count=2)
-    cands = training.withColumnRenamed("post_id", "candidate_id")
-    slots = {r.candidate_id: r.slots for r in forecast.encode_slots(encoder, cands).collect()}
-    assert len(slots[0]) == 6 and len(slots[3]) == 5
