@@ -10,9 +10,12 @@ place, its anchor, so only suffixes that start at anchors are sorted:
    are put in order by deep-shallow sorting. The common prefixes of neighbours
    and hashes of what stands before the anchors tell which strings are repeated.
 3. An anchor with more than 256 different segments would make a hot group. Its
-   strings are hashed one by one and counted instead, which spreads them.
+   segments are cut into runs of 18 strings, keyed by the bytes that all strings
+   of a run share, which spreads them. Runs that occur again as a whole are
+   settled by their hash; single strings are counted only where different runs
+   share a key.
 
-Equal hashes (two of 64 bits for segments) are taken for equal strings.
+Equal hashes (two of 64 bits) are taken for equal strings.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ LENGTH = 400
 ANCHOR = 96
 REACH = LENGTH - ANCHOR + 1
 MOST_SEGMENTS = 256
+RUN = 18
 PART = 1 << 20
 _PLACE = np.uint64(2**31 - 1)
 
@@ -83,6 +87,24 @@ def segments(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield anchors[at], hashes.of(starts, starts + counts + LENGTH - 1), starts + offset, at - starts, counts
 
 
+def runs(text: bytes, before: int, starts: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Shared-bytes hash, whole hash, first start and string hashes of each run of a segment.
+
+    Runs are laid out from the anchor, so equal strings of different segments
+    fall into runs with equal shared bytes.
+    """
+    hashes = Hashes(np.frombuffer(text, dtype=np.uint8))
+    place = (before - np.arange(starts)) // RUN
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    end = np.append(first[1:], starts)
+    inner = before - place[first] * RUN
+    shared = hashes.of(inner, inner + LENGTH - RUN + 1).view(np.int64)
+    whole = hashes.of(first, end + LENGTH - 1).view(np.int64)
+    each = hashes.all_of(LENGTH).view(np.int64)
+    for key, run, a, b in zip(shared.tolist(), whole.tolist(), first.tolist(), end.tolist(), strict=True):
+        yield key, run, a, each[a:b]
+
+
 def repeated_starts(pdf: pd.DataFrame, bounds: np.ndarray) -> np.ndarray:
     """For each segment (row) and distance before its anchor, whether the string there is in another segment of its group.
 
@@ -155,21 +177,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "before", "starts", "hot")).alias("segments"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["key", "doc_id", "start", "before", "starts", "text"]
+        names = ["key", "doc_id", "start", "before", "starts", "text", "run", "strings"]
         for pdf in batches:
             for doc_id, packed_, found in zip(pdf["doc_id"], pdf["packed"], pdf["segments"], strict=True):
                 data, rows = _unpacked(packed_), []
                 for s in found:
                     text = data[s["start"] : s["start"] + s["starts"] + LENGTH - 1]
                     if not s["hot"]:
-                        rows.append((s["anchor"], doc_id, s["start"], s["before"], s["starts"], text))
+                        rows.append((s["anchor"], doc_id, s["start"], s["before"], s["starts"], text, 0, None))
                         continue
-                    keys = mix(Hashes(np.frombuffer(text, dtype=np.uint8)).all_of(LENGTH) ^ np.uint64(s["anchor"] % 2**64))
-                    rows.extend((int(k), doc_id, s["start"] + i, 0, 1, None) for i, k in enumerate(keys.view(np.int64)))
+                    rows.extend((key, doc_id, s["start"] + first, 0, len(each), None, run, each)
+                                for key, run, first, each in runs(text, s["before"], s["starts"]))
                 yield pd.DataFrame(rows, columns=names)
 
     strings = cut_lineage(packed.join(wanted, "doc_id").mapInPandas(
-        cut, "key long, doc_id long, start long, before int, starts int, text binary"))
+        cut, "key long, doc_id long, start long, before int, starts int, text binary, run long, strings array<long>"))
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf, bounds in whole_groups(batches, ["key"]):
@@ -182,10 +204,15 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     ordered = strings.where("text is not null").repartition("key").sortWithinPartitions("key").mapInPandas(
         order, "doc_id long, first long, last long")
-    single = strings.where("text is null").select("key", "doc_id", "start")
-    counted = single.join(single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select(
-        "doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
-    ranges = settled.select("doc_id", "first", "last").unionByName(ordered).unionByName(counted)
+    spread = strings.where("text is null")
+    kinds = cut_lineage(spread.groupBy("key", "run").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "strings")).alias("place")))
+    whole = spread.join(kinds.where("times > 1").select("key", "run"), ["key", "run"]).select(
+        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
+    differing = kinds.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1").select("key")
+    single = kinds.join(differing, "key").select("key", "place.doc_id", "place.start", F.posexplode("place.strings").alias("at", "string"))
+    counted = single.join(single.groupBy("key", "string").agg(F.count("*").alias("n")).where("n > 1"), ["key", "string"]).select(
+        "doc_id", (F.col("start") + F.col("at")).alias("first"), (F.col("start") + F.col("at")).alias("last"))
+    ranges = settled.select("doc_id", "first", "last").unionByName(ordered).unionByName(whole).unionByName(counted)
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
