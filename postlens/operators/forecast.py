@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postlens.functions.labels import has_language_label, language_code, language_label
 from postlens.functions.text import clean_token
 from postlens.operators.ordering import positions
-from postlens.session import checkpoint_dir
+from postlens.session import checkpoint_dir, cut_lineage
 from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLUMNS, TARGETS
 
 FEATURES_COL = "features"
@@ -60,9 +60,12 @@ def training_values(training: DataFrame) -> DataFrame:
 
 def validate_candidates(candidates: DataFrame, training: DataFrame) -> DataFrame:
     """Flag missing features (invalid) and features never seen in training (still valid)."""
-    cleaned = clean_candidates(candidates)
-    seen = training_values(training)
-    flagged = cleaned
+    return flag_candidates(candidates, cut_lineage(training_values(training)))
+
+
+def flag_candidates(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """``validate_candidates`` with the training values at hand; ``seen`` is read once per feature, so pass a stored table."""
+    flagged = clean_candidates(candidates)
     for f in FEATURES:
         values = seen.where(F.col("feature") == f).select(F.col("value").alias(f), F.lit(True).alias(f"_seen_{f}"))
         flagged = flagged.join(values, f, "left")

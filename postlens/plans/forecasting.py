@@ -2,11 +2,14 @@
 
 Training is the expensive step, so a session fits the models of a data folder
 once (saved under the job's run folder) and reuses them for every scoring job
-over that folder.
+over that folder. Later sessions load them with ``load_models``.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +32,26 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_models(models: forecast.ForecastModels, folder: str) -> None:
-    """The encoder shared by all forests, each forest, and the label order of the classifier."""
+    """Write the encoder shared by all forests, each forest, and how they were fitted."""
     models.encoder.write().save(f"{folder}/encoder")
     for target, model in models.regressors.items():
         model.write().save(f"{folder}/forest_{target}")
     models.classifier.write().save(f"{folder}/forest_{LABEL}")
+    SparkSession.active().createDataFrame(
+        [(models.classes, models.training_rows, models.trees, models.seed)],
+        "classes array<string>, training_rows long, trees int, seed long",
+    ).coalesce(1).write.parquet(f"{folder}/fit")
+
+
+def load_models(spark: SparkSession, folder: str) -> forecast.ForecastModels:
+    """The models that ``save_models`` wrote to ``folder``; they score like the saved ones."""
+    fit = spark.read.parquet(f"{folder}/fit").first()
+    return forecast.ForecastModels(
+        PipelineModel.load(f"{folder}/encoder"),
+        {t: RandomForestRegressionModel.load(f"{folder}/forest_{t}") for t in TARGETS},
+        RandomForestClassificationModel.load(f"{folder}/forest_{LABEL}"),
+        list(fit.classes), fit.training_rows, fit.trees, fit.seed, {"folder": folder},
+    )
 
 
 def trained_models(spark: SparkSession, data_dir: str) -> forecast.ForecastModels:
@@ -43,9 +61,6 @@ def trained_models(spark: SparkSession, data_dir: str) -> forecast.ForecastModel
         models = forecast.fit_forecast_models(training_rows(spark, data_dir))
         run = new_run_dir(spark, "forecast_models")
         save_models(models, run)
-        spark.createDataFrame([(c,) for c in models.classes], "emotion_type string").coalesce(1).write.parquet(
-            f"{run}/emotion_classes"
-        )
         models.extra["folder"] = run
         _TRAINED[key] = models
     return _TRAINED[key]
@@ -132,7 +147,7 @@ def forecast_advice_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = write_table(forecast.score_candidates(models, valid), f"{run}/forecasts")
     write_table(advice.format_forecast(scored), f"{run}/forecast_cards")
 
-    current = _posts(spark, data_dir)
+    current = write_table(_posts(spark, data_dir), f"{run}/posts")
     history = baselines_of(current)
     ctx = advice.attach_baselines(scored.join(valid.select("candidate_id", *FEATURES), "candidate_id"), history)
     report = advice.advice_report(ctx, rankings.golden_combo(current), with_message=True)

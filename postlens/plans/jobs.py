@@ -128,7 +128,8 @@ def _ranked_tables(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def ranking_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _ranked_tables(posts(spark, data_dir))
+    current = write_table(posts(spark, data_dir), f"{new_run_dir(spark, 'ranking_highlights')}/posts")
+    t = _ranked_tables(current)
     return rankings.ranking_highlights(
         t["day_counts"], t["top_posts_by_engagement"], t["top_posts_by_likes"],
         t["language_counts"], t["top_hashtags"], t["top_keywords"],

@@ -3,7 +3,9 @@
 Jobs write side tables and lineage cuts under one output root. The root is,
 in order: the session setting ``spark.postlens.outputDir``; a ``postlens``
 folder inside ``spark.checkpoint.dir`` (the shared folder a cluster names for
-checkpoints); a ``postlens`` folder inside ``spark.sql.warehouse.dir``.
+checkpoints); a ``postlens`` folder inside ``spark.sql.warehouse.dir``, or, where
+that is local to one machine of a cluster, inside the user's folder on Hadoop's
+default file system.
 """
 
 from __future__ import annotations
@@ -49,12 +51,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """The warehouse folder, or the user's folder on the cluster's file system if the warehouse is local."""
+    warehouse = _conf(spark, "spark.sql.warehouse.dir")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    home = hadoop.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration()).getHomeDirectory().toString()
+    return home if warehouse.startswith("file:") and not home.startswith("file:") else warehouse.rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, set from the warehouse only when unset."""
+    """The checkpoint folder of the session, set only when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
     if current is None:
-        current = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_postlens_checkpoints"
+        current = _shared_folder(spark) + "/_postlens_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
     return current
@@ -66,7 +76,7 @@ def output_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     base = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if base is None:
-        base = _conf(spark, "spark.sql.warehouse.dir")
+        base = _shared_folder(spark)
     return base.rstrip("/") + "/postlens"
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from postlens.streaming.common import append_tagged, for_each_batch, run_availab
 
 LATE_AFTER_HOURS = 48  # a post first loaded later than this after posting is late
 LATE_AFTER = f"{LATE_AFTER_HOURS} hours"
+HOUR_MICROS = 3_600_000_000
 
 
 def delivery_order() -> list:
@@ -138,7 +137,8 @@ class WindowCloser:
     mark) passes a window's end by 48 hours, the window is final. Each batch
     appends partial aggregates per window, records its mark, and writes the
     windows that closed since the previous mark (a range of window starts);
-    the partials merge by sum.
+    the partials merge by sum. Boundaries are microseconds since 1970 in UTC, so
+    no time zone or clock change shifts them.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, keys: list[str], window_hours: int,
@@ -150,7 +150,7 @@ class WindowCloser:
 
     def _boundary(self, mark):
         # Windows starting before this instant have ended at least 48 hours before the mark.
-        return mark - dt.timedelta(hours=self.hours + LATE_AFTER_HOURS)
+        return mark - (self.hours + LATE_AFTER_HOURS) * HOUR_MICROS
 
     def marks(self) -> DataFrame | None:
         path = f"{self.out}/marks"
@@ -162,18 +162,18 @@ class WindowCloser:
         prev_boundary = None
         if previous is not None:
             prev_boundary = previous.where(F.col("batch_id") < batch_id).agg(F.max("boundary")).first()[0]
-        mark = batch.agg(F.max("loaded_at")).first()[0]
+        mark = batch.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
         if mark is None:
             return
         boundary = self._boundary(mark)
         if prev_boundary is not None and boundary < prev_boundary:
             boundary = prev_boundary
         merged = self.merged(self.partials().where(F.col("batch_id") <= batch_id))
-        closing = merged.where(F.col("window_start") < F.lit(boundary))
+        closing = merged.where(F.unix_micros("window_start") < boundary)
         if prev_boundary is not None:
-            closing = closing.where(F.col("window_start") >= F.lit(prev_boundary))
+            closing = closing.where(F.unix_micros("window_start") >= prev_boundary)
         append_tagged(finish(closing), f"{self.out}/closed", batch_id)
-        append_tagged(self.spark.createDataFrame([(boundary,)], "boundary timestamp"), f"{self.out}/marks", batch_id)
+        append_tagged(self.spark.createDataFrame([(boundary,)], "boundary long"), f"{self.out}/marks", batch_id)
 
     def merged(self, partials: DataFrame) -> DataFrame:
         rows = partials.dropDuplicates(["batch_id", *self.keys, "window_start"])
@@ -187,7 +187,7 @@ class WindowCloser:
         marks = self.marks()
         last = marks.agg(F.max("boundary")).first()[0] if marks is not None else None
         merged = self.merged(self.partials())
-        still_open = merged if last is None else merged.where(F.col("window_start") >= F.lit(last))
+        still_open = merged if last is None else merged.where(F.unix_micros("window_start") >= last)
         return closed.unionByName(finish(still_open))
 
 

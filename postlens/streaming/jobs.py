@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.plans import forecasting
+from postlens.plans.io import write_table
 from postlens.session import new_run_dir
 from postlens.sources import posts as post_source
 from postlens.sources import tables
@@ -57,7 +58,8 @@ def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "snapshot_enrichment")
-    current = post_source.latest_deliveries(tables.post_records(spark, data_dir))
+    latest = post_source.latest_deliveries(tables.post_records(spark, data_dir))
+    current = write_table(latest.select("post_id", "platform", "campaign_name"), f"{run}/current_posts")
     return snapshots.stream_snapshot_enrichment(spark, _source(data_dir, "metric_snapshots"), current,
                                                 f"{run}/out", f"{run}/checkpoint")
 

@@ -76,7 +76,7 @@ def stream_snapshot_enrichment(spark: SparkSession, source: str, current_posts:
     context = current_posts.select("post_id", "platform", "campaign_name", F.lit(True).alias("_known"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(context, "post_id", "left")
+        joined = batch.join(context, "post_id", "left").persist()
         append_tagged(
             joined.where(F.col("_known").isNotNull()).select(
                 "snapshot_id", "post_id", "captured_at", "platform", "campaign_name", "impressions"
@@ -85,6 +85,7 @@ def stream_snapshot_enrichment(spark: SparkSession, source: str, current_posts:
         )
         append_tagged(joined.where(F.col("_known").isNull()).drop("_known", "platform", "campaign_name"),
                       f"{out_dir}/unknown_posts", batch_id)
+        joined.unpersist()
 
     run_available(distinct.writeStream.foreachBatch(for_each_batch(save)), checkpoint_dir)
     schema = "snapshot_id long, post_id long, captured_at timestamp, platform string, campaign_name string, impressions long"
