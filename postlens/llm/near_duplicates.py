@@ -98,14 +98,34 @@ def _keys(nodes: DataFrame, symbols: int) -> DataFrame:
     return nodes.select("node", "signature").mapInPandas(keys, "key long, node long")
 
 
+def _alike(pdf: pd.DataFrame, starts: np.ndarray, symbols: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers (one, other) of pairs within a group whose components differ and whose signatures are close.
+
+    A pair is found in the group of the first key that it shares, and nowhere else.
+    """
+    signature = np.frombuffer(b"".join(pdf["signature"]), dtype=np.uint16).reshape(-1, symbols)
+    component, size, key = (pdf[c].to_numpy() for c in ("component", "n_shingles", "key"))
+    for start, end in zip(starts[:-1], starts[1:], strict=True):
+        c, n, own = component[start:end], size[start:end], chunk_keys(signature[start:end])
+        earlier = own[:, : int(np.argmax(own[0] == key[start]))]
+        a, b = np.nonzero((c[:, None] < c) & (100 * n[:, None] >= percent * n) & (100 * n >= percent * n[:, None]))
+        for i in range(0, len(a), 100_000):
+            one, other = a[i : i + 100_000], b[i : i + 100_000]
+            new = ~(earlier[one] == earlier[other]).any(1)
+            one, other = one[new] + start, other[new] + start
+            near = (signature[one] != signature[other]).sum(1) < 2 * symbols // CHUNK
+            yield one[near], other[near]
+
+
 def _close_pairs(members: DataFrame, nodes: DataFrame, sets: DataFrame, symbols: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that share a key and whose sets, cut to 32-bit hashes, reach the similarity.
 
     ``members`` has (key, node, component). Keys with many members are dealt
-    out as pairs of blocks. A pair is compared where it shares its first key;
-    pairs that fall short never leave their task. Equal short hashes within a
-    set hide a few shingles; the comparison allows for more than these, and the
-    pairs that pass are compared in full afterwards.
+    out as pairs of blocks. Signatures are compared first, and only members
+    with a close partner go on with their short sets; pairs that fall short
+    never leave their task. Equal short hashes within a set hide a few
+    shingles; the comparison allows for more than these, and the pairs that
+    pass are compared in full afterwards.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     keys = ["key", "low", "high"]
@@ -114,34 +134,31 @@ def _close_pairs(members: DataFrame, nodes: DataFrame, sets: DataFrame, symbols:
         .withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "node", "component")
-        .join(nodes, "node").join(sets.select("node", "brief"), "node").select(*keys, "node", "component", "signature", "n_shingles", "brief")
+        .join(nodes, "node").select(*keys, "node", "component", "n_shingles", "signature")
     )
 
+    def partnered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf, starts in whole_groups(batches, keys):
+            found = np.zeros(len(pdf), dtype=bool)
+            for one, other in _alike(pdf, starts, symbols, percent):
+                found[one] = found[other] = True
+            yield pdf[found]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf, starts in whole_groups(batches, keys):
-            signature = np.frombuffer(b"".join(pdf["signature"]), dtype=np.uint16).reshape(-1, symbols)
-            node, component, size = (pdf[c].to_numpy() for c in ("node", "component", "n_shingles"))
-            key, brief = pdf["key"].to_numpy(), [np.frombuffer(x, dtype=np.uint32) for x in pdf["brief"]]
-            found = []
-            for start, end in zip(starts[:-1], starts[1:], strict=True):
-                c, n, own = component[start:end], size[start:end], chunk_keys(signature[start:end])
-                earlier = own[:, : int(np.argmax(own[0] == key[start]))]
-                a, b = np.nonzero((c[:, None] < c) & (100 * n[:, None] >= percent * n) & (100 * n >= percent * n[:, None]))
-                for i in range(0, len(a), 100_000):
-                    one, other = a[i : i + 100_000], b[i : i + 100_000]
-                    new = ~(earlier[one] == earlier[other]).any(1)
-                    one, other = one[new] + start, other[new] + start
-                    near = (signature[one] != signature[other]).sum(1) < 2 * symbols // CHUNK
-                    close = [(x, y) for x, y in zip(one[near].tolist(), other[near].tolist(), strict=True) if (100 + percent) * (
-                        len(np.intersect1d(brief[x], brief[y], assume_unique=True)) + SLACK + size[x] * size[y] / 2**30) >= percent * (size[x] + size[y])]
-                    if close:
-                        x, y = np.array(close).T
-                        found.append((node[x], node[y]))
-            if found:
-                one, other = map(np.concatenate, zip(*found, strict=True))
-                yield pd.DataFrame({"a": one, "b": other})
-
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+            node, size = pdf["node"].to_numpy(), pdf["n_shingles"].to_numpy()
+            brief = [np.frombuffer(x, dtype=np.uint32) for x in pdf["brief"]]
+            for one, other in _alike(pdf, starts, symbols, percent):
+                close = [(node[x], node[y]) for x, y in zip(one.tolist(), other.tolist(), strict=True) if (100 + percent) * (
+                    len(np.intersect1d(brief[x], brief[y], assume_unique=True)) + SLACK + size[x] * size[y] / 2**30) >= percent * (size[x] + size[y])]
+                if close:
+                    yield pd.DataFrame(close, columns=["a", "b"])
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+    rest = by_key(dealt).mapInPandas(partnered, dealt.schema)
+    return by_key(rest.join(sets.select("node", "brief"), "node")).mapInPandas(compare, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
