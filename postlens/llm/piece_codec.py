@@ -27,7 +27,7 @@ from postlens.llm.vocabulary import MARK, Vocabulary
 from postlens.llm.words import chunks
 
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -124,7 +124,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
         trie, known = PieceTrie(vocabulary), {}
         for batch in batches:
             texts = batch.column(kept.index(text)).to_pylist()
-            for start, end in chunks(np.array([len(t or "") for t in texts], dtype=np.int64)):
+            for start, end in chunks(np.array([len(t or "") for t in texts], dtype=np.int64), 1_000_000):
                 ids = encode_texts(texts[start:end], trie, known)
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, ids], [*kept, to])
 
