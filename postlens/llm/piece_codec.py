@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import cache
+from itertools import chain, islice
 from math import inf
 
 import numpy as np
@@ -28,6 +29,7 @@ from postlens.llm.words import chunks
 
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 100
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -49,50 +51,61 @@ class PieceTrie:
             node = self.root
             for char in piece:
                 node = node.setdefault(char, {})
-            node[""] = packed(found[0]), found[1]
+            node[""] = packed(found[0]), found[1], len(piece)
 
-    def unknown_ids(self, char: str) -> bytes:
+    def unknown_piece(self, char: str) -> tuple[bytes, float, int]:
         data = self.vocabulary.byte_ids
-        return packed(*(data[b] for b in char.encode()) if data else (self.vocabulary.unknown,))
+        ids = packed(*(data[b] for b in char.encode()) if data else (self.vocabulary.unknown,))
+        return ids, self.vocabulary.unknown_score, 1
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word in sorted order with its piece ids as 32-bit numbers. On equal scores the longer last piece wins.
 
-        For each prefix of the current word three stacks hold the best score,
-        the ids of its pieces, and the pieces that go on beyond it: score and
-        ids before the piece, and its node in the trie.
+        ``last`` holds the last piece (ids, score, length) of each prefix of the
+        current word, from which the ids are read backwards at the word's end.
+        ``going`` holds the pieces that go on beyond a prefix: the score before
+        the piece, and its node in the trie. It is kept only for prefixes that
+        the next word shares, so memory grows with a word's length, not its square.
         """
-        root, unknown, unknown_ids = self.root, self.vocabulary.unknown_score, self.unknown_ids
-        scores, ids, going, before = [0.0], [b""], [[(0.0, b"", root)]], ""
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(before, word):
+        root, unknown, unknown_piece = self.root, self.vocabulary.unknown_score, cache(self.unknown_piece)
+        words = sorted(words)
+        last, going, shared = [(b"", 0.0, 0)], [[(0.0, root)]], 0
+        for word, following in zip(words, chain(islice(words, 1, None), [""])):
+            common = 0
+            for a, b in zip(word, following):
                 if a != b:
                     break
-                shared += 1
-            del scores[shared + 1 :], ids[shared + 1 :], going[shared + 1 :]
-            for char in word[shared:]:
-                best, path, on = -inf, b"", []
-                for score, done, node in going[-1]:
+                common += 1
+            on = going[shared]
+            for end, char in enumerate(word[shared:], shared + 1):
+                before, on, best, found = on, [], -inf, None
+                for score, node in before:
                     if char in node:
                         node = node[char]
-                        on.append((score, done, node))
+                        on.append((score, node))
                         if "" in node:
-                            piece, gain = node[""]
-                            if score + gain > best:
-                                best, path = score + gain, done + piece
-                if scores[-1] + unknown > best and "" not in root.get(char, ()):
-                    best, path = scores[-1] + unknown, ids[-1] + unknown_ids(char)
-                on.append((best, path, root))
-                scores.append(best)
-                ids.append(path)
-                going.append(on)
-            yield word, ids[-1]
-            before = word
+                            piece = node[""]
+                            if score + piece[1] > best:
+                                best, found = score + piece[1], piece
+                score = before[-1][0] + unknown
+                if score > best and "" not in root.get(char, ()):
+                    best, found = score, unknown_piece(char)
+                on.append((best, root))
+                last.append(found)
+                if end <= common:
+                    going.append(on)
+            ids, end = [], len(word)
+            while end:
+                piece = last[end]
+                ids.append(piece[0])
+                end -= piece[2]
+            yield word, b"".join(reversed(ids))
+            del last[common + 1 :], going[common + 1 :]
+            shared = common
 
 
 def encode_texts(texts: list[str | None], trie: PieceTrie, known: dict[str, bytes]) -> pa.ListArray:
-    """Piece ids of each text. ``known`` keeps words between calls and is emptied when it grows too large."""
+    """Piece ids of each text. ``known`` keeps words between calls, but no long ones, and is emptied when it grows too large."""
     split = [marked_words(t) for t in texts]
     new = set(chain.from_iterable(split)).difference(known)
     if len(known) + len(new) > REMEMBERED_WORDS:
@@ -100,6 +113,9 @@ def encode_texts(texts: list[str | None], trie: PieceTrie, known: dict[str, byte
         new = set(chain.from_iterable(split))
     known.update(trie.encode(new))
     encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+    for word in new:
+        if len(word) > REMEMBERED_LENGTH:
+            del known[word]
     offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
 

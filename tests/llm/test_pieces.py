@@ -1,8 +1,10 @@
 import os
+import random
+import tracemalloc
 
 import pytest
 
-from postlens.llm.piece_codec import decode_documents, encode_documents
+from postlens.llm.piece_codec import PieceTrie, decode_documents, decoder, encode_documents, encode_texts
 from postlens.llm.piece_counts import count_pieces
 
 TEXTS = [
@@ -37,6 +39,18 @@ def test_decoding_gives_the_text_back(docs, vocabulary):
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_memory_grows_with_the_length_of_unspaced_texts(vocabulary):
+    pick = random.Random(3)
+    texts = ["".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(10_000)) for _ in range(2)]  # made-up characters in a row
+    trie, known = PieceTrie(vocabulary), {}
+    tracemalloc.start()
+    ids = encode_texts(texts, trie, known)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [decoder(vocabulary)(row.values.to_numpy()) for row in ids] == texts
+    assert peak < 20_000_000 and not known
+
+
 def test_counts_equal_greedy_wordpiece(docs, vocabulary):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
