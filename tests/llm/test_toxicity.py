@@ -27,6 +27,20 @@ def test_held_out_documents(spark):
     assert all((scores[i] >= 0.7) == bool(y) for i, _, y in rows)
 
 
+def test_rare_insults_among_many(spark):
+    """Made-up documents: 240 made-up slurs, each in five labelled documents and alone in one without a label."""
+    pick = random.Random(4)
+    text = lambda *more: " ".join([*("".join(pick.choice(["ba", "do", "ki", "lu", "ne", "ra"]) for _ in range(2)) for _ in range(20)), *more])
+    slurs = [f"{a}{b}{c}xyqu" for a in "bcdfgh" for b in "aeiou" for c in "klmnprst"]
+    known = [(text(slur), 1) for slur in slurs for _ in range(5)] + [(text(), 0) for _ in range(1200)]
+    docs = [(i, t) for i, (t, _) in enumerate(known)] + [(10_000 + i, text(slur)) for i, slur in enumerate(slurs)] + [
+        (20_000 + i, text()) for i in range(240)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(known)], "doc_id long, toxic int")
+    scores = dict(map(tuple, score_toxicity(docs, fit_toxicity(docs, labels)).collect()))
+    assert min(scores[10_000 + i] for i in range(240)) > 0.5 > max(scores[20_000 + i] for i in range(240))
+
+
 def test_without_labels_the_lexicon_decides(spark):
     docs = spark.createDataFrame([(1, "you idiot"), (2, "good day")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
