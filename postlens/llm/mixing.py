@@ -3,7 +3,8 @@
 Each source takes every document a whole number of times and fits what is left
 of its budget by subset sum over its table of document lengths: most of the
 budget in proportion to how often each length occurs, the last few thousand
-words by a bounded-knapsack dynamic programme. Which documents of a length are
+words, or four times the longest document, by a bounded-knapsack dynamic
+programme. Which documents of a length are
 taken is decided by a seeded hash, so reruns agree.
 
 Spark counts lengths per source, so one source's task holds its distinct
@@ -53,37 +54,42 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    share = counts * (max(0, budget - RESERVE) / total)
+    reserve = max(RESERVE, 4 * int(lengths.max()))
+    share = counts * (max(0, budget - reserve) / total)
     taken = np.floor(share).astype(np.int64)
     left = budget - int((taken * lengths).sum())
     order = np.argsort(-(share - taken), kind="stable")
     order = order[taken[order] < counts[order]]
-    fits = np.cumsum(lengths[order]) <= left - RESERVE
+    fits = np.cumsum(lengths[order]) <= left - reserve
     taken[order[fits]] += 1
     left -= int(lengths[order[fits]].sum())
     for i in np.argsort(-lengths, kind="stable"):
-        if (more := min(int(counts[i] - taken[i]), max(0, left - RESERVE) // int(lengths[i]))) > 0:
+        if (more := min(int(counts[i] - taken[i]), max(0, left - reserve) // int(lengths[i]))) > 0:
             taken[i] += more
             left -= more * int(lengths[i])
     return taken + _knapsack(lengths, counts - taken, left)
 
 
 def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Bounded subset sum; bit s of ``reached`` says that the sum s can be made of the items so far."""
+    """Bounded subset sum; bit s of ``reached`` says that the sum s can be made of the items so far, ``first`` by which step."""
     reached, within, steps = 1, (1 << (budget + 1)) - 1, []
+    first = np.zeros(budget + 1, dtype=np.int32)
     for i in np.flatnonzero((lengths <= budget) & (counts > 0)):
         copies, size = min(int(counts[i]), budget // int(lengths[i])), 1
         while copies > 0 and not reached >> budget & 1:
             size = min(size, copies)
-            steps.append((i, size, reached))
-            reached |= reached << size * int(lengths[i]) & within
+            if new := reached << size * int(lengths[i]) & within & ~reached:
+                bits = np.frombuffer(new.to_bytes(budget // 8 + 1, "little"), dtype=np.uint8)
+                first[np.flatnonzero(np.unpackbits(bits, bitorder="little"))] = len(steps)
+                steps.append((i, size))
+                reached |= new
             copies -= size
             size *= 2
     taken, left = np.zeros(len(lengths), dtype=np.int64), reached.bit_length() - 1
-    for i, size, before in reversed(steps):
-        if not before >> left & 1:
-            taken[i] += size
-            left -= size * int(lengths[i])
+    while left:
+        i, size = steps[first[left]]
+        taken[i] += size
+        left -= size * int(lengths[i])
     return taken
 
 

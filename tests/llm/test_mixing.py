@@ -26,6 +26,12 @@ def test_small_sums_are_best_possible():
         assert (taken * [3, 7]).sum() == best
 
 
+def test_few_long_documents_fill_the_budget():
+    lengths = np.array([6000, 7000, 8000])
+    assert fit_lengths(lengths, np.array([1, 1, 1]), 15_000).tolist() == [0, 1, 1]
+    assert (fit_lengths(lengths, np.array([9, 9, 9]), 95_000) * lengths).sum() == 95_000
+
+
 def test_full_sources_pass_their_share_on():
     assert share_budget([10, 100, 0], [3, 1, 2], 110, 2) == [20, 90, 0]
     assert share_budget([], [], 0, 2) == []
