@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import near_duplicates as near
-from postlens.llm import fingerprints, mixing, personal_data, piece_codec, piece_counts, toxicity, warc
+from postlens.llm import fingerprints, mixing, personal_data, piece_codec, piece_counts, quality_rules, toxicity, warc
 from postlens.llm.repeated_passages import remove_repeated
 from postlens.llm.vector_links import link_vectors
 from postlens.llm.vocabulary import load_vocabulary
@@ -73,3 +73,10 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur elsewhere."""
     return remove_repeated(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep for training, by fixed rules and by rules learned from the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality_rules.judge_quality(docs, quality_rules.fit_rules(docs, read_table(spark, data_dir, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
