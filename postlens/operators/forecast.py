@@ -22,21 +22,23 @@ from pyspark.sql import functions as F
 from postlens.functions.labels import has_language_label, language_code, language_label
 from postlens.functions.text import clean_token
 from postlens.operators.ordering import positions
-from postlens.session import checkpoint_dir, cut_lineage
+from postlens.session import cut_lineage
 from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLUMNS, TARGETS
 
 FEATURES_COL = "features"
 FOREST_TREES = 100
 FOREST_SEED = 42
-FOREST_MAX_DEPTH = 6
+# Depths and feature subsets had the best scores on held-out posts; see the README.
+METRIC_FOREST = {"maxDepth": 6, "featureSubsetStrategy": "onethird"}
+EMOTION_FOREST = {"maxDepth": 5, "featureSubsetStrategy": "sqrt"}
+# A leaf holds at least this share of the training rows. A one-hot slot with fewer
+# rows can therefore not be split off, and forests get no such slots: at most
+# 6 / LEAF_SHARE remain, however many tags there are.
+LEAF_SHARE = 0.002
 # Memory for one round of split statistics per task; several tasks run per
 # executor at once, so keep this a small share of the executor heap.
 FOREST_MEMORY_MB = 256
-# Features examined per split. One-hot encoding gives one feature per seen tag,
-# and MLlib's cost per tree level grows with rows x trees x features examined,
-# so every forest samples sqrt(#features) per split (the usual choice for many
-# sparse features) instead of all of them.
-FOREST_REGRESSION_SUBSET = "sqrt"
+ROWS_PER_TASK = 100_000
 
 
 # --- candidates ---------------------------------------------------------------
@@ -54,8 +56,7 @@ def clean_candidates(candidates: DataFrame) -> DataFrame:
 
 def training_values(training: DataFrame) -> DataFrame:
     """(feature, value): the distinct values of each feature in the training rows."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-    return training.select(F.inline(pairs)).distinct()
+    return feature_pairs(training).distinct()
 
 
 def validate_candidates(candidates: DataFrame, training: DataFrame) -> DataFrame:
@@ -95,18 +96,38 @@ def feature_domains(training: DataFrame) -> DataFrame:
 
 # --- encoding -----------------------------------------------------------------
 
-def vocabulary(training: DataFrame) -> dict[str, list[str]]:
-    """Sorted distinct training values per feature.
+def feature_pairs(df: DataFrame, *keep: str) -> DataFrame:
+    """(*keep, feature, value): a row for each row and feature."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
+    return df.select(*keep, F.inline(pairs))
+
+
+def slot_dictionary(training: DataFrame) -> DataFrame:
+    """(feature, value, slot) for every value seen in training, numbered from 0 by feature and then by value."""
+    order = F.array_position(F.array(*map(F.lit, FEATURES)), F.col("feature"))
+    numbered = positions(training_values(training), [order, F.col("value")], pos_col="slot")
+    return numbered.withColumn("slot", (F.col("slot") - 1).cast("int"))
+
 
-    This is the one step that brings data to the driver: like any one-hot
-    encoder, the model needs its vocabulary, whose size is the number of
-    distinct feature values, not the number of rows.
+def encode_slots(dictionary: DataFrame, candidates: DataFrame) -> DataFrame:
+    """candidate_id, the active slot numbers (ascending) and the vector size.
+
+    The dictionary stays a table that is joined to the candidates' values; only
+    its size is known to the driver. A value never seen in training has no slot.
     """
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-    kept = training.select(F.inline(pairs)).select("feature", "value").distinct()
-    rows = kept.groupBy("feature").agg(F.array_sort(F.collect_list("value")).alias("v"))
-    found = {r["feature"]: list(r["v"]) for r in rows.collect()}
-    return {f: found.get(f, []) for f in FEATURES}
+    dictionary = cut_lineage(dictionary)
+    found = feature_pairs(candidates, "candidate_id").join(dictionary, ["feature", "value"], "left")
+    return found.groupBy("candidate_id").agg(F.array_sort(F.collect_list("slot")).alias("slots")).withColumn(
+        "vector_size", F.lit(dictionary.count()).cast("int"))
+
+
+def splittable_values(training: DataFrame) -> dict[str, list[str]]:
+    """Per feature, in order, the values that hold LEAF_SHARE of the training rows or more, or else the most frequent one."""
+    counts = cut_lineage(feature_pairs(training).groupBy("feature", "value").count())
+    rows = counts.where(F.col("feature") == FEATURES[0]).agg(F.sum("count")).first()[0] or 0
+    leading = counts.groupBy("feature").agg(F.max_by("value", F.struct("count", "value")).alias("value"))
+    found = counts.where(F.col("count") >= LEAF_SHARE * rows).select("feature", "value").union(leading).distinct().collect()
+    return {f: sorted(r["value"] for r in found if r["feature"] == f) for f in FEATURES}
 
 
 # Index keys carry a one-character prefix: MLlib names one-hot slots after the
@@ -115,12 +136,12 @@ KEY_PREFIX = "="
 
 
 def fit_encoder(training: DataFrame) -> PipelineModel:
-    """Index each feature over its code-point-sorted training values, then one-hot encode.
+    """Index each feature over its ``splittable_values``, then one-hot encode: the slots that forests can use.
 
-    handleInvalid='keep' sends an unseen value to one extra index, which
-    dropLast=True removes, so unseen values encode as all zeros.
+    handleInvalid='keep' sends any other value to one extra index, which
+    dropLast=True removes, so rare and unseen values encode as all zeros.
     """
-    vocab = vocabulary(training)
+    vocab = splittable_values(training)
     keys = ", ".join(f"concat('{KEY_PREFIX}', {f}) AS _{f}_key" for f in FEATURES)
     prefix = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
     indexers = [
@@ -149,35 +170,11 @@ def encode(encoder: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_") and c.endswith(("_idx", "_vec", "_key"))])
 
 
-def encode_slots(encoder: PipelineModel, candidates: DataFrame) -> DataFrame:
-    """candidate_id, the active slot numbers (ascending) and the vector size.
-
-    Read from the indexers: index i of a feature with n training values is a
-    slot when i < n (i == n is the unseen bucket the encoder drops).
-    """
-    vocab = encoder_vocabulary(encoder)
-    indexed = candidates
-    for stage in encoder.stages:
-        if isinstance(stage, (SQLTransformer, StringIndexerModel)):
-            indexed = stage.transform(indexed)
-    slots, offset = [], 0
-    for f in FEATURES:
-        n = len(vocab[f])
-        idx = F.col(f"_{f}_idx")
-        slots.append(F.when(idx < n, (idx + offset).cast("int")))
-        offset += n
-    return indexed.select(
-        "candidate_id",
-        F.array_compact(F.array(*slots)).alias("slots"),
-        F.lit(offset).cast("int").alias("vector_size"),
-    )
-
-
 # --- forests ------------------------------------------------------------------
 
 def stable_order(training: DataFrame) -> DataFrame:
     """A row placement that depends on the rows only, so a seeded fit is repeatable on any number of cores."""
-    n = max(1, min(1000, training.count() // 4000))
+    n = max(8, training.count() // ROWS_PER_TASK)
     return training.repartition(n, "post_id").sortWithinPartitions("post_id")
 
 
@@ -193,26 +190,19 @@ class ForecastModels:
     extra: dict = field(default_factory=dict)
 
 
-def _forest_options(trees: int, seed: int, max_depth: int) -> dict:
+def _forest_options(trees: int, seed: int) -> dict:
     return {
-        "featuresCol": FEATURES_COL, "numTrees": trees, "seed": seed, "maxDepth": max_depth,
+        "featuresCol": FEATURES_COL, "numTrees": trees, "seed": seed, "minWeightFractionPerNode": LEAF_SHARE,
         "maxMemoryInMB": FOREST_MEMORY_MB,
-        # Keep each row's node id between levels instead of re-walking the trees,
-        # checkpointing the ids (to the session's checkpoint folder) every 10 levels.
-        "cacheNodeIds": True, "checkpointInterval": 10,
     }
 
 
-def metric_forest(target: str, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                  max_depth: int = FOREST_MAX_DEPTH) -> RandomForestRegressor:
+def metric_forest(target: str, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> RandomForestRegressor:
     return RandomForestRegressor(
-        labelCol=target, predictionCol=PREDICTION_COLUMNS[target],
-        featureSubsetStrategy=FOREST_REGRESSION_SUBSET, **_forest_options(trees, seed, max_depth),
-    )
+        labelCol=target, predictionCol=PREDICTION_COLUMNS[target], **METRIC_FOREST, **_forest_options(trees, seed))
 
 
-def fit_metric_forests(encoded: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                       max_depth: int = FOREST_MAX_DEPTH, targets=TARGETS,
+def fit_metric_forests(encoded: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED, targets=TARGETS,
                        parallel: int = len(TARGETS)) -> dict[str, RandomForestRegressionModel]:
     """One regression forest per target.
 
@@ -220,40 +210,37 @@ def fit_metric_forests(encoded: DataFrame, trees: int = FOREST_TREES, seed: int
     targets are fitted from several driver threads at once so their jobs fill
     the executors together. Each fit stays deterministic for its seed.
     """
-    checkpoint_dir(encoded.sparkSession)
     labelled = encoded.withColumns({t: F.col(t).cast("double") for t in targets})
 
     def fit(target: str) -> RandomForestRegressionModel:
-        return metric_forest(target, trees, seed, max_depth).fit(labelled)
+        return metric_forest(target, trees, seed).fit(labelled)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(targets)))) as pool:
         return dict(zip(targets, pool.map(fit, targets)))
 
 
-def fit_emotion_forest(encoded: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                       max_depth: int = FOREST_MAX_DEPTH) -> tuple[RandomForestClassificationModel, list[str]]:
+def fit_emotion_forest(encoded: DataFrame, trees: int = FOREST_TREES,
+                       seed: int = FOREST_SEED) -> tuple[RandomForestClassificationModel, list[str]]:
     """A classification forest of emotion_type; classes in code-point order."""
-    checkpoint_dir(encoded.sparkSession)
     classes = [r[0] for r in encoded.select(LABEL).distinct().orderBy(LABEL).collect()]
     label_index = StringIndexerModel.from_labels(classes, inputCol=LABEL, outputCol="_label")
     rf = RandomForestClassifier(
         labelCol="_label", predictionCol="_emotion_index",
         probabilityCol="_emotion_probability", rawPredictionCol="_emotion_raw",
-        featureSubsetStrategy="sqrt", **_forest_options(trees, seed, max_depth),
+        **EMOTION_FOREST, **_forest_options(trees, seed),
     )
     return rf.fit(label_index.transform(encoded)), classes
 
 
-def fit_forecast_models(training: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                        max_depth: int = FOREST_MAX_DEPTH) -> ForecastModels:
+def fit_forecast_models(training: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> ForecastModels:
     """Fit the shared encoder once, then the six metric forests and the emotion forest together."""
     encoder = fit_encoder(training)
     encoded = encode(encoder, stable_order(training)).select("post_id", FEATURES_COL, *TARGETS, LABEL).persist()
     try:
         rows = encoded.count()
         with ThreadPoolExecutor(max_workers=2) as pool:
-            metric = pool.submit(fit_metric_forests, encoded, trees, seed, max_depth)
-            emotion = pool.submit(fit_emotion_forest, encoded, trees, seed, max_depth)
+            metric = pool.submit(fit_metric_forests, encoded, trees, seed)
+            emotion = pool.submit(fit_emotion_forest, encoded, trees, seed)
             regressors, (classifier, classes) = metric.result(), emotion.result()
     finally:
         encoded.unpersist()

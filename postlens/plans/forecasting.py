@@ -83,8 +83,9 @@ def feature_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoder = forecast.fit_encoder(training_rows(spark, data_dir))
-    return forecast.encode_slots(encoder, valid_candidates(spark, data_dir))
+    training = write_table(training_rows(spark, data_dir).select(*FEATURES), f"{new_run_dir(spark, 'encode_features')}/features")
+    valid = forecast.validate_candidates(candidates(spark, data_dir), training).where("is_valid")
+    return forecast.encode_slots(forecast.slot_dictionary(training), valid)
 
 
 def fit_metric_forests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def test_seeded_refit_repeats_predictions(spark, small):
     assert a == b
 
 
+def test_forests_get_only_values_that_can_fill_a_leaf(spark):
+    """A thousand posts with a hashtag each: no hashtag but the first fills a leaf."""
+    tag = F.when(F.col("id") % 9 == 0, "#common").otherwise(F.concat(F.lit("#"), "id"))
+    posts = spark.range(1000).select("id", *[(tag if f == "primary_hashtag" else F.concat(F.lit(f), F.col("id") % 3)).alias(f) for f in FEATURES])
+    kept = forecast.splittable_values(posts)
+    assert kept["primary_hashtag"] == ["#common"] and kept["platform"] == [f"platform{i}" for i in range(3)]
+    rare = posts.where("id % 9 > 0")
+    assert forecast.splittable_values(rare)["primary_hashtag"] == ["#998"]
+    vector = forecast.encode(forecast.fit_encoder(rare), rare.limit(1)).first()[forecast.FEATURES_COL]
+    assert vector.size == 16
+
+
 def test_model_tables(spark, small, models):
     rows = forecasting.forecast_model_training(spark, small).collect()
     assert {r.model for r in rows} == {*TARGETS, "emotion_type"}

@@ -194,9 +194,8 @@ def test_candidates_validated_and_encoded(spark):
     assert checked[10].unseen_fields == [] and checked[10].missing_fields == []
     assert checked[11].missing_fields == ["day_of_week"] and not checked[11].is_valid
     assert checked[12].unseen_fields == ["day_of_week", "platform"] and checked[12].is_valid
-    encoder = forecast.fit_encoder(training)
     valid = forecast.validate_candidates(cands, training).where("is_valid")
-    slots = {r.candidate_id: (r.slots, r.vector_size) for r in forecast.encode_slots(encoder, valid).collect()}
+    slots = {r.candidate_id: (r.slots, r.vector_size) for r in forecast.encode_slots(forecast.slot_dictionary(training), valid).collect()}
     # day: Mon 0, Tue 1 | language: en 2, es 3 | platform: P 4, Q 5 | keyword: '' 6, k 7 | hashtag: #g 8, #h 9 | c 10
     assert slots[10] == ([0, 3, 4, 7, 9, 10], 11)
     assert slots[12] == ([2, 6, 9, 10], 11)
