@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import whole_groups
-from postlens.llm.words import mix, shingle_sets
+from postlens.llm.words import chunks, mix, shingle_sets
 from postlens.operators.graph import connected_components
 from postlens.session import cut_lineage
 
@@ -33,6 +33,7 @@ CHUNK = 5
 BLOCK = 512
 SLACK = 3
 MISSED = 1e-5
+MOST_CHARS = 1_000_000
 
 
 def chunks_for(similarity: float) -> int:
@@ -74,11 +75,18 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return mix(keys.reshape(rows, symbols) ^ mix(places)).view(np.int64)
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of documents, cut so that few words are held at once."""
+    for pdf in batches:
+        for start, end in chunks(pdf["text"].str.len().fillna(0).to_numpy(dtype=np.int64), MOST_CHARS):
+            yield pdf.iloc[start:end]
+
+
 def _described(docs: DataFrame, width: int, symbols: int) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, signature); set_a and set_b together name the shingle set."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _in_parts(batches):
             sets = shingle_sets(pdf["text"], width)
             name = lambda salt: [int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_shingles": [len(s) for s in sets], "set_a": name(1), "set_b": name(2),
@@ -188,7 +196,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = cut_lineage(_keys(nodes, symbols).join(shared.select("key"), "key"))
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _in_parts(batches):
             found = shingle_sets(pdf["text"], width)
             yield pd.DataFrame({"node": pdf["doc_id"], "shingles": [s.view(np.int64) for s in found],
                                 "brief": [np.unique(s.astype(np.uint32)).tobytes() for s in found]})

@@ -32,7 +32,11 @@ _IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Latin letters, digits and the marks of addresses and numbers, with closing marks; or a run of another script.
+_SIGN = r"A-Za-z0-9\u00C0-\u024F@._%+()\[\]$#-"
+_WORD = re.compile(rf"(?:[{_SIGN}]|(?<=[0-9])/(?=[0-9]))+[,;:!?]*|[^\x00-\x7F\u00C0-\u024F]+")
+_NUMBER_FORM = re.compile(r"\+?\(?[0-9][0-9 ()./+-]*[0-9]")
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 40
 _CUE = re.compile(r"[0-9@]|[(\[] ?at ?[)\]]")
 
 
@@ -116,11 +120,11 @@ def example_table(rows: int = 500, seed: int = 5) -> list[tuple[str, list[Span]]
 
 
 def shape(word: str) -> str:
-    """Digits as 9, each kind of letter run as one x or X, marks as they are; long shapes are cut to their first 24 signs."""
+    """Digits as 9, each kind of letter run as one x or X, marks as they are; twenty digits stand for more."""
     if (plain := word.strip(".,;:!?")) in ("(at)", "[at]", "(dot)", "@"):
         return plain
     return re.sub(r"9{20,}", "9" * 20, re.sub(r"x+", "x", re.sub(r"X+", "X", "".join(
-        "9" if c.isdecimal() else "X" if c.isupper() else "x" if c.isalpha() else c for c in plain[:200]))))[:24]
+        "9" if c.isdecimal() else "X" if c.isupper() else "x" if c.isalpha() else c for c in plain))))
 
 
 def _facts(word: str) -> tuple[str, ...]:
@@ -147,10 +151,13 @@ def _slots(words: list[str], numbers: dict[str, int], known: dict[str, tuple]) -
     none = len(numbers)
     rows = []
     for word in words:
-        if word not in known:
+        row = known.get(word)
+        if row is None:
             facts = _facts(word)
-            known[word] = tuple([numbers.get(f"{side} {f}", none) for f in facts] for side in ("own", "next", "last"))
-        rows.append(known[word])
+            row = tuple([numbers.get(f"{side} {f}", none) for f in facts] for side in ("own", "next", "last"))
+            if len(word) <= REMEMBERED_LENGTH:
+                known[word] = row
+        rows.append(row)
     edge = [none] * 4
     return np.array([own + (rows[i + 1][1] if i + 1 < len(rows) else edge) + (rows[i - 1][2] if i else edge)
                      for i, (own, _, _) in enumerate(rows)], dtype=np.int64).reshape(-1, 12)
@@ -191,6 +198,16 @@ def fit_personal_data(table: list[tuple[str, list[Span]]] | None = None) -> Pers
     return PersonalDataModel(numbers, weights, steps)
 
 
+def _trimmed(kind: int, text: str, start: int, end: int) -> tuple[int, str]:
+    """Where the span begins without the marks around it, and what it holds: of a number, its digits and their signs only."""
+    found = text[start:end]
+    if kind == 0:
+        start += len(found) - len(found.lstrip("\"'<,;:"))
+        return start, found.strip("\"'<>,;:.!?")
+    number = max(_NUMBER_FORM.finditer(found), key=lambda m: len(m[0]), default=None)
+    return (start + number.start(), number[0]) if number else (start, "")
+
+
 def _plausible(kind: int, found: str) -> bool:
     digits = _DIGITS.sub("", found)
     if kind == 0:
@@ -214,10 +231,7 @@ def find_spans(texts: list[str | None], model: PersonalDataModel, known: dict[st
                 kind = (int(tags[start]) - 1) // 2
                 while end < len(tags) and tags[end] == 2 + 2 * kind:
                     end += 1
-                found = texts[i][stretch[start].start() : stretch[end - 1].end()]
-                left = len(found) - len(found.lstrip("\"'<,;:"))
-                found = found.strip("\"'<>,;:.!?")
-                at = stretch[start].start() + left
+                at, found = _trimmed(kind, texts[i], stretch[start].start(), stretch[end - 1].end())
                 if _plausible(kind, found) and all(e <= at or s >= at + len(found) for s, _, e in base[i]):
                     added[i].append((at, kind, at + len(found)))
             start = end
@@ -240,7 +254,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel | None = None)
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple] = {}
         for pdf in batches:
-            if len(known) > 200_000:
+            if len(known) > REMEMBERED_WORDS:
                 known.clear()
             found = find_spans(list(pdf["text"]), model, known)
             out = {"doc_id": pdf["doc_id"]}
@@ -260,7 +274,7 @@ def mask_personal_data(docs: DataFrame, model: PersonalDataModel | None = None)
     def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple] = {}
         for texts in batches:
-            if len(known) > 200_000:
+            if len(known) > REMEMBERED_WORDS:
                 known.clear()
             out = []
             for text, (_, spans) in zip(texts, find_spans(list(texts), model, known), strict=True):

@@ -193,16 +193,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
 
     total = {r["mark"]: r["count"] for r in sample.groupBy("mark").count().collect()}
 
+    def table(counts: tuple[Counter, Counter]) -> pd.DataFrame:
+        keys = list(counts[0].keys() | counts[1].keys())
+        return pd.DataFrame({"pattern": [p for p, _ in keys], "times": [t for _, t in keys],
+                             "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = (Counter(), Counter())
         for pdf in batches:
             for text, mark in zip(pdf["text"], pdf["mark"], strict=True):
                 found = found_patterns(text)
                 counts[mark].update((p, t) for p, m in found.items() for t in TIMES if m >= t)
-        keys = list(counts[0].keys() | counts[1].keys())
-        if keys:
-            yield pd.DataFrame({"pattern": [p for p, _ in keys], "times": [t for _, t in keys],
-                                "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
+                if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
+                    yield table(counts)
+                    counts = (Counter(), Counter())
+        yield table(counts)
 
     found = sample.mapInPandas(count, "pattern string, times int, toxic long, clean long").groupBy("pattern", "times").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

@@ -61,3 +61,15 @@ def test_find_and_mask(spark, model):
     assert masked[2] == "call [PHONE] or [PHONE], é [EMAIL] [IP] in 2024"
     assert masked[3] == "card [CARD]. Version 4.0 of 12 May 2023" and (masked[0], masked[1], masked[4]) == (None, "", texts[4])
     assert find_personal_data(docs.where("false"), model).count() == mask_personal_data(docs.where("false"), model).count() == 0
+
+
+def test_only_the_number_is_masked(spark):
+    """Made-up phone numbers inside other text; the number of an item in an address is none."""
+    texts = {
+        "https://example.com/item/4155550132/details?page=2": "https://example.com/item/4155550132/details?page=2",
+        '{"name":"ann","phone":"415-555-0132","age":7}': '{"name":"ann","phone":"[PHONE]","age":7}',
+        "如果您有任何问题请随时拨打我们的电话415-555-0132我们会尽快回复您" * 3: "如果您有任何问题请随时拨打我们的电话[PHONE]我们会尽快回复您" * 3,
+        "ы" * 800 + " (415) 555-0132 " + "ы" * 800: "ы" * 800 + " [PHONE] " + "ы" * 800,
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [r[0] for r in mask_personal_data(docs).collect()] == list(texts.values())
