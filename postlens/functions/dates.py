@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_day(timestamp: Column | str) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def utc_week(timestamp: Column | str) -> Column:
     """The Monday that begins the ISO week of an instant, taken in UTC."""
     days = F.floor(F.unix_seconds(timestamp) / 86400)

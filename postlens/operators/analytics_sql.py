@@ -78,3 +78,19 @@ CAMPAIGN_WEEKLY_REACH_SQL = POSTS + """
 SELECT campaign_name, CAST(date_trunc('week', posted_at) AS DATE) AS week_start, count(*) AS posts,
        sum(impressions)::BIGINT AS total_impressions, avg(engagement_rate) AS avg_engagement
 FROM posts WHERE campaign_name IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2"""
+
+BRAND_BAD_BUZZ_DAYS_SQL = POSTS + """,
+named AS (SELECT brand_name, CAST(posted_at AS DATE) AS day, sentiment_label FROM posts
+          WHERE brand_name IS NOT NULL AND posted_at IS NOT NULL),
+calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM named),
+daily AS (
+  SELECT b.brand_name, c.day, CAST(count(n.day) AS HUGEINT) AS n
+  FROM (SELECT DISTINCT brand_name FROM named) b CROSS JOIN calendar c
+  LEFT JOIN named n ON n.brand_name = b.brand_name AND n.day = c.day AND n.sentiment_label = 'Negative'
+  GROUP BY ALL),
+summed AS (
+  SELECT *, count(*) OVER w AS days, sum(n) OVER w AS s, sum(n * n) OVER w AS q
+  FROM daily WINDOW w AS (PARTITION BY brand_name ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT brand_name, day, CAST(n AS BIGINT) AS negative_posts, s / 28 AS usual, sqrt((28 * q - s * s)::DOUBLE) / 28 AS spread,
+       28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s) AS is_alert
+FROM summed WHERE days = 28"""

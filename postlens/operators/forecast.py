@@ -28,7 +28,7 @@ from postlens.schema import EMOTION_PREDICTION, FEATURES, LABEL, PREDICTION_COLU
 FEATURES_COL = "features"
 FOREST_TREES = 100
 FOREST_SEED = 42
-# Depths and feature subsets had the best scores on held-out posts; see the README.
+# Depths and feature subsets that predicted held-out posts best; the hold-out jobs measure them.
 METRIC_FOREST = {"maxDepth": 6, "featureSubsetStrategy": "onethird"}
 EMOTION_FOREST = {"maxDepth": 5, "featureSubsetStrategy": "sqrt"}
 # A leaf holds at least this share of the training rows. A one-hot slot with fewer
@@ -39,6 +39,7 @@ LEAF_SHARE = 0.002
 # executor at once, so keep this a small share of the executor heap.
 FOREST_MEMORY_MB = 256
 ROWS_PER_TASK = 100_000
+SETTINGS = (FOREST_TREES, FOREST_SEED, METRIC_FOREST, EMOTION_FOREST, LEAF_SHARE)
 
 
 # --- candidates ---------------------------------------------------------------
@@ -270,6 +271,40 @@ def score_candidates(models: ForecastModels, candidates: DataFrame) -> DataFrame
     return scored.select("candidate_id", *[PREDICTION_COLUMNS[t] for t in TARGETS], EMOTION_PREDICTION)
 
 
+def score_options(models: ForecastModels, candidates: DataFrame, domains: DataFrame) -> DataFrame:
+    """(*FEATURES, listed, pred_engagement): each candidate's other features with every platform and day it could use.
+
+    These are the pairs of ``domains`` (feature, value), marked as ``listed``, and
+    the candidate's own. Candidates that share features share their options, so
+    each combination is scored once. Few platforms and days exist, so their
+    lists are spread inside each row.
+    """
+    values = lambda f: domains.where(F.col("feature") == f).agg(F.collect_set("value")).scalar()
+    rest = [f for f in FEATURES if f not in ("platform", "day_of_week")]
+    listed = candidates.select(*rest).distinct().withColumn("platform", F.explode(values("platform"))).withColumn(
+        "day_of_week", F.explode(values("day_of_week")))
+    options = listed.withColumn("listed", F.lit(True)).unionByName(candidates.select(*FEATURES, F.lit(False).alias("listed")))
+    distinct = options.groupBy(*FEATURES).agg(F.bool_or("listed").alias("listed"))
+    scored = models.regressors["engagement_rate"].transform(encode(models.encoder, distinct))
+    return scored.select(*FEATURES, "listed", "pred_engagement")
+
+
+def best_options(candidates: DataFrame, options: DataFrame) -> DataFrame:
+    """Per candidate: how many options it has, its own forecast engagement, and the best option's.
+
+    Ties go to its own platform and day, then to the smallest platform and day.
+    """
+    others = options.withColumnsRenamed({"platform": "_platform", "day_of_week": "_day"})
+    own = (F.col("platform") == F.col("_platform")) & (F.col("day_of_week") == F.col("_day"))
+    paired = candidates.select("candidate_id", *FEATURES).join(
+        others, [f for f in FEATURES if f not in ("platform", "day_of_week")]).withColumn("_own", own).where("_own or listed")
+    best = F.min_by(F.struct("_platform", "_day", "pred_engagement"), F.struct(-F.col("pred_engagement"), ~F.col("_own"), "_platform", "_day"))
+    found = paired.groupBy("candidate_id", "platform", "day_of_week").agg(
+        F.count("*").alias("options"), F.max(F.when(F.col("_own"), F.col("pred_engagement"))).alias("pred_engagement"), best.alias("_best"))
+    return found.select("candidate_id", "platform", "day_of_week", "options", "pred_engagement", F.col("_best._platform").alias("best_platform"),
+                        F.col("_best._day").alias("best_day"), F.col("_best.pred_engagement").alias("best_engagement"))
+
+
 def feature_importances(models: ForecastModels) -> list[tuple[str, str, float]]:
     """(model, feature, importance): each forest's importance summed over a feature's slots."""
     vocab = encoder_vocabulary(models.encoder)

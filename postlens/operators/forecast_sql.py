@@ -60,3 +60,14 @@ SELECT v.candidate_id,
                 []::INTEGER[]) AS slots,
        CAST((SELECT sum(n) FROM sizes) AS INTEGER) AS vector_size
 FROM valid v"""
+
+
+SIMILAR_PAST_POSTS_SQL = TRAINING + _CANDIDATES + f""",
+compared AS (
+  SELECT c.candidate_id, t.post_id, {" + ".join(f"CAST(c.{f} = t.{f} AS INTEGER)" for f in FEATURES)} AS matches,
+         t.engagement_rate, t.impressions, t.emotion_type
+  FROM checked c CROSS JOIN training t WHERE len(c.missing_fields) = 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY matches DESC, engagement_rate DESC, post_id) AS rank
+  FROM compared WHERE matches > 0)
+SELECT candidate_id, rank, post_id, matches, engagement_rate, impressions, emotion_type FROM ranked WHERE rank <= 5"""

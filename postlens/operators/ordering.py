@@ -13,18 +13,19 @@
   group is split across many tasks), numbered inside each task, frozen with a
   reliable checkpoint, and shifted by per-task offsets computed from a table of
   one row per (task, group).
-* ``exact_quantiles``: linear-interpolation quantiles from those positions.
+* ``exact_quantiles``: linear-interpolation quantiles, bracketed by approximate ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.session import cut_lineage
 
+ACCURACY = 10_000  # of approximate percentiles: the greatest error in rank is one part of so many
 _LOCAL_BITS = 33  # monotonically_increasing_id = (task index << 33) + row index in task
 
 
@@ -72,50 +73,47 @@ def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
     return out.drop("_task", "_local")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
-                    group: Sequence[str] = (), count_col: str = "non_null") -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float], group: Sequence[str] = (),
+                    count_col: str = "non_null", also: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Exact quantiles of the non-null values of ``value_col`` per group.
 
     Quantile q interpolates linearly between the sorted values at zero-based
     positions floor((n-1)q) and ceil((n-1)q). Returns one row per group with a
-    non-null value: the group columns, ``count_col`` and one column per name in
-    ``quantiles``. Memory per task stays bounded however many distinct values a
-    group holds, unlike an in-memory percentile aggregate.
+    non-null value: the group columns, ``count_col``, the aggregates ``also``
+    of the values, and one column per name in ``quantiles``.
+
+    Nothing is sorted as a whole. Approximate percentiles bracket each quantile
+    between two values; a second pass counts the rows outside the bracket and,
+    per distinct value, those inside. A bracket holds a few ten-thousandths of
+    the rows, and any number of equal values is one row.
     """
-    group = list(group)
-    values = df.select(*group, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = positions(values, [F.col("_v").asc()], group, pos_col="_pos")
-    # The group sizes are the highest positions: read from the checkpointed
-    # rows, not by scanning the source again.
-    counts = ranked.groupBy(*group).agg(F.max("_pos").cast("long").alias(count_col))
-
-    # Zero-based positions each quantile needs, per group.
-    wanted = counts
-    for name, q in quantiles.items():
-        exact = (F.col(count_col) - 1) * F.lit(float(q))
-        wanted = wanted.withColumns(
-            {f"_{name}_at": exact, f"_{name}_lo": F.floor(exact), f"_{name}_hi": F.ceil(exact)}
-        )
-    needed_cols = [F.col(f"_{n}_{s}") for n in quantiles for s in ("lo", "hi")]
-    needed = wanted.select(*group, F.explode(F.array(*needed_cols)).alias("_need")).distinct()
-    picked = ranked.withColumn("_need", F.col("_pos") - 1).join(
-        needed, on=[*group, "_need"], how="left_semi"
-    )
-    at = picked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_need", "_v"))).alias("_at"))
-    out = _join_groups(wanted, at, group)
-    cols = [*[F.col(g) for g in group], F.col(count_col)]
-    for name in quantiles:
-        lo = F.element_at(F.col("_at"), F.col(f"_{name}_lo").cast("long"))
-        hi = F.element_at(F.col("_at"), F.col(f"_{name}_hi").cast("long"))
-        frac = F.col(f"_{name}_at") - F.col(f"_{name}_lo")
-        cols.append((lo + frac * (hi - lo)).alias(name))
-    return out.select(*cols)
-
-
-def _join_groups(left: DataFrame, right: DataFrame, group: list[str]) -> DataFrame:
-    """Left join on the group columns, null-safe; both sides hold one row per group."""
     if not group:
-        left, right, group = left.withColumn("_all", F.lit(0)), right.withColumn("_all", F.lit(0)), ["_all"]
-    cond = [left[g].eqNullSafe(right[g]) for g in group]
-    joined = left.join(right, on=cond, how="left")
-    return joined.select(*[left[c] for c in left.columns], right["_at"])
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), value_col, quantiles, ["_all"], count_col, also).drop("_all")
+    group, also = list(group), also or {}
+    values = df.select(*group, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    shares = [min(1.0, max(0.0, q + side * 2 / ACCURACY)) for q in quantiles.values() for side in (-1, 1)]
+    first = values.groupBy(*group).agg(
+        F.count("_v").alias(count_col), *[fn(F.col("_v")).alias(name) for name, fn in also.items()],
+        F.percentile_approx("_v", shares, ACCURACY).alias("_cuts")).where(F.col(count_col) > 0)
+
+    keys = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
+    same_group = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    placed = []
+    for i in range(len(quantiles)):
+        side = F.when(F.col("_v") < F.get("_cuts", F.lit(2 * i)), -1).when(F.col("_v") > F.get("_cuts", F.lit(2 * i + 1)), 1).otherwise(0)
+        placed.append(F.struct(F.lit(i).alias("_q"), side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_at")))
+    bracketed = values.join(first.select(*keys, "_cuts"), same_group).select(*group, "_v", F.inline(F.array(*placed)))
+    counted = bracketed.groupBy(*group, "_q", "_side", "_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    # A needed position lies in the bracket, or is the one next to it.
+    value = F.when(F.col("_side") < 0, F.col("_high")).otherwise(F.col("_low"))
+    whole = Window.partitionBy(*group, "_q")
+    ranked = counted.withColumns({
+        "_end": F.sum("_n").over(whole.orderBy("_side", "_at").rowsBetween(Window.unboundedPreceding, 0)),
+        "_exact": (F.sum("_n").over(whole) - 1) * F.get(F.array(*map(F.lit, map(float, quantiles.values()))), F.col("_q")),
+    })
+    at = lambda position: F.max(F.when((position < F.col("_end")) & (position >= F.col("_end") - F.col("_n")), value))
+    found = ranked.groupBy(*group, "_q").agg(at(F.floor("_exact")).alias("_lo"), at(F.ceil("_exact")).alias("_hi"), F.max("_exact").alias("_exact"))
+    between = F.col("_lo") + (F.col("_exact") - F.floor("_exact")) * (F.col("_hi") - F.col("_lo"))
+    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, between)).alias(name) for i, name in enumerate(quantiles)])
+    return first.join(wide, same_group).select(*group, count_col, *also, *quantiles)

@@ -31,23 +31,11 @@ def _numeric_long(posts: DataFrame) -> DataFrame:
 
 
 def numeric_summary(posts: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min, linear quartiles and max per numeric column.
-
-    Moments come from one partial+final aggregation; quartiles are exact and
-    computed from distributed positions, never by holding a column in memory.
-    """
-    long = _numeric_long(posts)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("non_null"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quartiles = exact_quantiles(long, "value", QUARTILES, group=["column_name"], count_col="_n")
+    """Count, mean, sample deviation, min, exact linear quartiles and max per numeric column."""
+    moments = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    found = exact_quantiles(_numeric_long(posts), "value", QUARTILES, group=["column_name"], also=moments)
     names = posts.sparkSession.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "column_name string")
-    out = names.join(moments, "column_name", "left").join(quartiles, "column_name", "left")
-    return out.select(
+    return names.join(found, "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
         "mean", "stddev", "min", "p25", "p50", "p75", "max",

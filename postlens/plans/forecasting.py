@@ -1,12 +1,15 @@
 """Forecast jobs: train the forests, score planned posts and write advice.
 
 Training is the expensive step, so a session fits the models of a data folder
-once (saved under the job's run folder) and reuses them for every scoring job
-over that folder. Later sessions load them with ``load_models``.
+once and reuses them for every scoring job over that folder. Fitted models are
+saved, and a register tells which posts they were fitted on: later sessions find
+them with ``saved_models``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -14,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import advice, baselines, forecast, prepare, rankings
-from postlens.plans.io import table_version, write_table
-from postlens.session import new_run_dir
+from postlens.operators.similar_posts import similar_posts
+from postlens.plans.io import path_exists, table_version, write_table
+from postlens.session import new_run_dir, output_root
 from postlens.sources import posts as post_source
 from postlens.sources import tables
 from postlens.schema import FEATURES, LABEL, PREDICTION_COLUMNS, TARGETS
@@ -54,18 +58,42 @@ def load_models(spark: SparkSession, folder: str) -> forecast.ForecastModels:
     )
 
 
+def _posts_version(spark: SparkSession, data_dir: str) -> str:
+    """Names the files of the posts and the settings of the forests: models fitted on others have another one."""
+    files = table_version(spark, f"{data_dir.rstrip('/')}/post_records.parquet")
+    return hashlib.sha256(repr((files, forecast.SETTINGS)).encode()).hexdigest()
+
+
+def _register(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/forecast_models/register"
+
+
 def trained_models(spark: SparkSession, data_dir: str) -> forecast.ForecastModels:
-    """Fit and save the forecast models, once per session and state of the data folder's posts."""
-    key = (spark.sparkContext.applicationId, str(data_dir), table_version(spark, f"{data_dir.rstrip('/')}/post_records.parquet"))
+    """Fit, save and register the forecast models, once per session and state of the data folder's posts."""
+    version = _posts_version(spark, data_dir)
+    key = (spark.sparkContext.applicationId, str(data_dir), version)
     if key not in _TRAINED:
-        models = forecast.fit_forecast_models(training_rows(spark, data_dir))
+        training = training_rows(spark, data_dir)
+        models = forecast.fit_forecast_models(training)
         run = new_run_dir(spark, "forecast_models")
         save_models(models, run)
+        write_table(forecast.feature_domains(training), f"{run}/feature_domains")
+        # Registered last: an interrupted run leaves no half-saved models to find.
+        spark.createDataFrame([(version, run)], "posts string, folder string").withColumn("saved_at", F.current_timestamp()).coalesce(
+            1).write.mode("append").parquet(_register(spark))
         models.extra["folder"] = run
         _TRAINED[key] = models
     return _TRAINED[key]
 
 
+def saved_models(spark: SparkSession, data_dir: str) -> forecast.ForecastModels | None:
+    """The latest models that any session saved for the present posts; None if there are none."""
+    if not path_exists(spark, _register(spark)):
+        return None
+    found = spark.read.parquet(_register(spark)).where(F.col("posts") == _posts_version(spark, data_dir)).orderBy(F.col("saved_at").desc()).first()
+    return load_models(spark, found.folder) if found else None
+
+
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.planned_posts(spark, data_dir)
 
@@ -103,9 +131,8 @@ def fit_emotion_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the encoder and seven forests; write the feature domains table."""
+    """Fit and save the encoder, the seven forests and the feature domains table."""
     m = trained_models(spark, data_dir)
-    write_table(forecast.feature_domains(training_rows(spark, data_dir)), f"{m.extra['folder']}/feature_domains")
     rows = [(t, "regression", m.training_rows, m.trees, m.seed) for t in TARGETS]
     rows.append((LABEL, "classification", m.training_rows, m.trees, m.seed))
     return spark.createDataFrame(rows, "model string, kind string, training_rows bigint, trees int, seed bigint")
@@ -125,6 +152,35 @@ def score_planned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, f"{new_run_dir(spark, 'score_planned_posts')}/scored_candidates")
 
 
+def forecast_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every valid planned post with models from storage; train first only if none fit the present posts."""
+    models = saved_models(spark, data_dir)
+    if models is None:
+        trained_models(spark, data_dir)
+        models = saved_models(spark, data_dir)
+    seen = spark.read.parquet(f"{models.extra['folder']}/feature_domains").select("feature", "value")
+    run = new_run_dir(spark, "forecast_with_saved_models")
+    valid = write_table(forecast.flag_candidates(candidates(spark, data_dir), seen).where("is_valid"), f"{run}/valid_candidates")
+    scored = valid.select("candidate_id", "unseen_fields").join(forecast.score_candidates(models, valid), "candidate_id")
+    return write_table(scored, f"{run}/forecasts")
+
+
+def planned_post_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform and day with the highest forecast engagement for every valid planned post."""
+    models, run = trained_models(spark, data_dir), new_run_dir(spark, "planned_post_options")
+    domains = spark.read.parquet(f"{models.extra['folder']}/feature_domains")
+    valid = write_table(valid_candidates(spark, data_dir), f"{run}/valid_candidates")
+    options = write_table(forecast.score_options(models, valid, domains), f"{run}/options")
+    return forecast.best_options(valid, options)
+
+
+def similar_past_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five past posts most like each valid planned post."""
+    run = new_run_dir(spark, "similar_past_posts")
+    training = write_table(training_rows(spark, data_dir), f"{run}/training_posts")
+    return similar_posts(forecast.validate_candidates(candidates(spark, data_dir), training).where("is_valid"), training)
+
+
 def baselines_of(current: DataFrame) -> advice.Baselines:
     return advice.Baselines(
         global_=baselines.global_baselines(current),

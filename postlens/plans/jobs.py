@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import analytics, baselines, prepare, profile, rankings, sketches, snapshots, tags
+from postlens.operators import analytics, bad_buzz, baselines, consolidate, prepare, profile, rankings, sketches, snapshots, tags
 from postlens.plans import current_table
 from postlens.plans.io import path_exists, write_table
 from postlens.schema import POST_COLUMNS, POST_RECORD_SCHEMA
@@ -204,6 +204,10 @@ def topic_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.topic_sentiment_summary(posts(spark, data_dir))
 
 
+def brand_bad_buzz_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bad_buzz.bad_buzz_days(posts(spark, data_dir))
+
+
 def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_engagement(posts(spark, data_dir))
 
@@ -330,3 +334,10 @@ def csv_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_csv_exports(spark, tables.post_csv_exports(spark, data_dir), table, 0)
     return current_table.read_current(spark, f"{table}/changes", "post_id", csv_upsert_order(), CSV_CURRENT_COLUMNS,
                                       csv_exports.ACCEPTED_WITH_TIME_SCHEMA)
+
+
+def consolidated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one table of posts from deliveries, CSV exports and metric snapshots."""
+    merged = consolidate.consolidate_posts(
+        post_delivery_merge(spark, data_dir), csv_posts_upsert(spark, data_dir), snapshot_latest_metrics(spark, data_dir))
+    return write_table(merged, f"{new_run_dir(spark, 'consolidated_posts')}/posts")

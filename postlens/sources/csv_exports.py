@@ -35,9 +35,9 @@ RECORD_PATTERN = rf'({FIELD}(?:,{FIELD})*+)(?:\r\n|\n|$)'
 # The comma before a field is looked behind, not consumed, so an empty field never makes
 # the matcher skip the character that follows it.
 FIELD_PATTERN = rf'(?:^|(?<=,))({FIELD})'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BYTE_ORDER_MARK = "﻿"
 

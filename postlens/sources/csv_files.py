@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.schema import POST_FIELDS
-from postlens.sources.csv_exports import MISSING_TOKENS, _typed
+from postlens.sources.csv_exports import MISSING_TOKENS, _typed, judge_exports, split_judged
 
 
 def read_posts_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -48,3 +48,19 @@ def read_posts_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
         F.raise_error(F.concat(F.lit("unparsable value in column "), bad))
     ).cast("long").alias("post_id")
     return raw.select(guarded_id, *typed[1:], *extras)
+
+
+def read_export_folder(spark: SparkSession, folder: str, expected: DataFrame) -> DataFrame:
+    """(export_id, the post columns) of every accepted record in a folder of export files.
+
+    Each file lies in a folder ``export_id=<id>`` of its own. Files may differ in
+    their columns' order, quoting and line ends; records and whole files are
+    accepted as in ``csv_exports``. A file that ``expected`` (export_id) names but
+    storage does not hold stops the job.
+    """
+    files = spark.read.schema("content string, export_id long").text(folder, wholetext=True)
+    missing = F.raise_error(F.concat(F.lit("no file in storage for export "), F.col("export_id").cast("string")))
+    found = expected.select("export_id").join(files, "export_id", "left").select(
+        "export_id", F.lit(None).cast("timestamp").alias("exported_at"), F.coalesce("content", missing.cast("string")).alias("content"))
+    accepted, _ = split_judged(judge_exports(found))
+    return accepted.select("export_id", *[name for name, _ in POST_FIELDS])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,10 +40,21 @@ def run_available(writer, checkpoint_dir: str, name: str | None = None) -> Strea
     return query
 
 
+def first_per_key(stream: DataFrame, key: str, order: Column, columns: Sequence[str]) -> DataFrame:
+    """(key, *columns) of each key's first row by ``order``, once, in the micro-batch in which the key first appears.
+
+    The state store keeps these columns per key and the times of the first and
+    the latest micro-batch with the key; they are equal in the first one only.
+    Write the result in update mode. No Python runs per row.
+    """
+    now = F.current_timestamp()
+    seen = stream.withColumn("_now", now).groupBy(key).agg(
+        F.min_by(F.struct(*columns), order).alias("_row"), F.min("_now").alias("_since"), F.max("_now").alias("_now"))
+    return seen.where(F.col("_since") == F.col("_now")).select(key, *[F.col("_row").getField(c).alias(c) for c in columns])
+
+
 def append_tagged(df: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch's rows under its batch id."""
-    from pyspark.sql import functions as F
-
     df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlens.functions.rates import normalize_rate
 from postlens.functions.text import clean_token, split_list
@@ -13,7 +11,7 @@ from postlens.operators.ordering import top_k_per_group
 from postlens.plans import current_table
 from postlens.plans.io import path_exists, read_batches
 from postlens.schema import POST_RECORD_SCHEMA
-from postlens.streaming.common import append_tagged, for_each_batch, run_available, table_stream, tagged
+from postlens.streaming.common import append_tagged, first_per_key, for_each_batch, run_available, table_stream, tagged
 
 LATE_AFTER_HOURS = 48  # a post first loaded later than this after posting is late
 LATE_AFTER = f"{LATE_AFTER_HOURS} hours"
@@ -47,45 +45,18 @@ def stream_post_upsert(spark: SparkSession, source: str, table_dir: str, checkpo
 
 # --- first deliveries -------------------------------------------------------------
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each post once, from its earliest delivery, across all micro-batches.
-
-    A per-post flag in the state store remembers posts already emitted; within
-    a micro-batch the earliest loaded_at wins. The state holds one boolean per
-    post ever seen; a RocksDB state store keeps that off the heap. Rows pass
-    through pandas, where a NaN double would turn into null, so doubles travel
-    as their exact text form and are cast back afterwards.
-    """
-    doubles = [f.name for f in deliveries.schema.fields if f.dataType.typeName() == "double"]
-    carried = deliveries.withColumns({c: F.col(c).cast("string") for c in doubles})
-    schema = carried.schema
-
-    def keep_first(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows["loaded_at"].idxmin()]]
-
-    firsts = carried.groupBy("post_id").applyInPandasWithState(
-        keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return firsts.withColumns({c: F.col(c).cast("double") for c in doubles})
+FIRST_COLUMNS = ("posted_at", "loaded_at", "platform", "hashtags", "engagement_rate")
 
 
 def run_first_deliveries(spark: SparkSession, source: str, checkpoint_dir: str, handle_batch,
                          max_files_per_trigger: int | None = None) -> None:
-    """Stream first deliveries and hand each micro-batch of them to ``handle_batch(df, batch_id)``."""
-    firsts = first_deliveries(table_stream(spark, source, max_files_per_trigger))
-    run_available(firsts.writeStream.foreachBatch(for_each_batch(handle_batch)), checkpoint_dir)
-
+    """Stream each post once, from its earliest delivery, and hand each micro-batch to ``handle_batch(df, batch_id)``.
 
-def write_first_deliveries(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int | None = None) -> None:
-    """Stream the first delivery of every post into an exactly-once file sink."""
-    firsts = first_deliveries(table_stream(spark, source, max_files_per_trigger))
-    run_available(firsts.writeStream.format("parquet").option("path", sink_dir), checkpoint_dir)
+    Of the deliveries only the columns that the jobs below need are read and kept.
+    """
+    deliveries = table_stream(spark, source, max_files_per_trigger)
+    firsts = first_per_key(deliveries, "post_id", F.col("loaded_at"), FIRST_COLUMNS)
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(for_each_batch(handle_batch)), checkpoint_dir)
 
 
 def _hashtags(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from postlens.plans.io import write_table
 from postlens.session import new_run_dir
 from postlens.sources import posts as post_source
 from postlens.sources import tables
-from postlens.streaming import deliveries, exports, scoring, snapshots
+from postlens.streaming import alerts, deliveries, exports, scoring, snapshots
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -76,3 +76,11 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training = forecasting.training_rows(spark, data_dir)
     return scoring.stream_scoring(spark, _source(data_dir, "planned_posts"), models, training, f"{run}/out",
                                   f"{run}/checkpoint")
+
+
+def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_viral_alerts")
+    current = write_table(post_source.load_posts(tables.post_records(spark, data_dir)).select(
+        "post_id", "platform", "day_of_week", "engagement_rate", "toxicity_score", "shares_count", "comments_count", "impressions"), f"{run}/posts")
+    limits = write_table(alerts.viral_limits(current), f"{run}/limits")
+    return alerts.stream_viral_alerts(spark, _source(data_dir, "metric_snapshots"), limits, f"{run}/alerts", f"{run}/checkpoint")

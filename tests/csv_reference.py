@@ -8,7 +8,7 @@ import io
 import re
 
 from postlens.schema import POST_FIELDS
-from postlens.sources.csv_exports import DECIMAL_PATTERN, INTEGER_PATTERN, MISSING_TOKENS, TIMESTAMP_PATTERN
+from postlens.sources.csv_exports import MISSING_TOKENS
 from pyspark.sql import types as T
 
 
@@ -16,14 +16,14 @@ def _parse(dtype, raw):
     if raw is None or raw in MISSING_TOKENS:
         return True, None
     if isinstance(dtype, T.LongType):
-        if not re.match(INTEGER_PATTERN, raw):
+        if not re.fullmatch("-?[0-9]+", raw):
             return False, None
         v = int(raw)
         return (-(2**63) <= v < 2**63), v
     if isinstance(dtype, T.DoubleType):
-        return (True, float(raw)) if re.match(DECIMAL_PATTERN, raw) else (False, None)
+        return (True, float(raw)) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", raw) else (False, None)
     if isinstance(dtype, T.TimestampType):
-        if not re.match(TIMESTAMP_PATTERN, raw):
+        if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", raw):
             return False, None
         try:
             return True, dt.datetime.strptime(raw, "%Y-%m-%d %H:%M:%S")

@@ -79,3 +79,12 @@ def test_every_record_is_accounted_for(spark):
     texts = {r.post_id: r.text_content for r in accepted.collect()}
     assert texts == {1: '5" screen', 2: "a\rb", 3: 'said "no" twice', 4: None, 5: '"never closed', 6: "last"}
     assert quarantined.count() == 0
+
+
+def test_a_line_feed_is_no_part_of_a_number(spark):
+    # A made-up file with line feeds inside quoted numbers and a quoted time.
+    content = 'post_id,likes_count,posted_at\n1,"4\n",\n2,5,"2025-01-31 13:05:00\n"\n3,6,\n'
+    exports = spark.createDataFrame([(1, "a.csv", None, content)], "export_id long, file_name string, exported_at timestamp, content string")
+    accepted, quarantined = parse_exports(exports)
+    assert [r.post_id for r in accepted.collect()] == [3]
+    assert {r.reason for r in quarantined.collect()} == {"unparsable likes_count", "unparsable posted_at"}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.schema import POST_COLUMNS
-from postlens.sources.csv_files import read_posts_csv
+from postlens.sources.csv_files import read_export_folder, read_posts_csv
 from tests.test_streaming import _same
 
 
@@ -50,3 +51,16 @@ def test_bad_value_raises(spark):
         f.write("post_id,likes_count\n1,1.2k\n")
     with pytest.raises(Exception):
         read_posts_csv(spark, folder).collect()
+
+
+def test_folder_of_export_files(spark, scratch_dir):
+    # Made-up files: another column order, a quoted line break, a record that is too short.
+    files = {3: 'post_id,platform\r\n1,"Pix\nly"\r\n2\r\n', 12: "platform,likes_count,post_id\nPixly,7,1\nPixly,7,1"}
+    for i, content in files.items():
+        (Path(scratch_dir) / f"export_id={i}").mkdir()
+        (Path(scratch_dir) / f"export_id={i}" / "posts.csv").write_text(content, newline="")
+    named = lambda *ids: spark.createDataFrame([(i,) for i in ids], "export_id long")
+    found = sorted((r.export_id, r.post_id, r.platform, r.likes_count) for r in read_export_folder(spark, scratch_dir, named(3, 12)).collect())
+    assert found == [(3, 1, "Pix\nly", None), (12, 1, "Pixly", 7), (12, 1, "Pixly", 7)]
+    with pytest.raises(Exception, match="no file in storage for export 4"):
+        read_export_folder(spark, scratch_dir, named(3, 4)).collect()

@@ -96,3 +96,29 @@ def test_feature_domains_order(spark, small):
         assert key == sorted(key)
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert all(r.selectable == (r.label != r.value) for r in by_feature["language"])
+
+
+def test_saved_models_are_found_again(spark, small, models, monkeypatch):
+    fresh = forecasting.score_planned_posts(spark, small).collect()
+    monkeypatch.setattr(forecasting, "_TRAINED", {})
+    monkeypatch.setattr(forecast, "fit_forecast_models", None)  # a new session that must not train
+    loaded = forecasting.forecast_with_saved_models(spark, small)
+    assert loaded.columns[:2] == ["candidate_id", "unseen_fields"]
+    assert sorted(map(tuple, loaded.drop("unseen_fields").collect())) == sorted(map(tuple, fresh))
+    monkeypatch.setattr(forecasting, "table_version", lambda *_: "other posts")
+    assert forecasting.saved_models(spark, small) is None
+
+
+def test_options_of_planned_posts(spark, small, models):
+    own = {r.candidate_id: r.pred_engagement for r in forecasting.score_planned_posts(spark, small).collect()}
+    rows = forecasting.planned_post_options(spark, small).collect()
+    listed = [d.value for d in forecasting.feature_domains(spark, small).where("feature = 'platform'").collect()]
+    days = [d.value for d in forecasting.feature_domains(spark, small).where("feature = 'day_of_week'").collect()]
+    assert {r.candidate_id: r.pred_engagement for r in rows} == own
+    for r in rows:
+        assert r.options == len(listed) * len(days) + (r.platform not in listed or r.day_of_week not in days)
+        assert r.best_engagement > r.pred_engagement or (r.best_engagement, r.best_platform, r.best_day) == (r.pred_engagement, r.platform, r.day_of_week)
+    one = next(r for r in rows if r.best_engagement > r.pred_engagement)
+    moved = forecasting.valid_candidates(spark, small).where(F.col("candidate_id") == one.candidate_id).withColumns(
+        {"platform": F.lit(one.best_platform), "day_of_week": F.lit(one.best_day)})
+    assert forecast.score_candidates(models, moved).first().pred_engagement == one.best_engagement

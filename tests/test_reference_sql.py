@@ -56,6 +56,7 @@ CASES = {
     "emotion_share_by_platform": (jobs.emotion_share_by_platform, analytics_sql.EMOTION_SHARE_BY_PLATFORM_SQL),
     "account_leaderboard": (jobs.account_leaderboard, analytics_sql.ACCOUNT_LEADERBOARD_SQL),
     "topic_sentiment_summary": (jobs.topic_sentiment_summary, analytics_sql.TOPIC_SENTIMENT_SUMMARY_SQL),
+    "brand_bad_buzz_days": (jobs.brand_bad_buzz_days, analytics_sql.BRAND_BAD_BUZZ_DAYS_SQL),
     "hashtag_engagement": (jobs.hashtag_engagement, tags_sql.HASHTAG_ENGAGEMENT_SQL),
     "keyword_platform_engagement": (jobs.keyword_platform_engagement, tags_sql.KEYWORD_PLATFORM_ENGAGEMENT_SQL),
     "weekly_keyword_trend": (jobs.weekly_keyword_trend, tags_sql.WEEKLY_KEYWORD_TREND_SQL),
@@ -72,6 +73,8 @@ CASES = {
     "validate_candidates": (forecasting.validate_candidates, forecast_sql.VALIDATE_CANDIDATES_SQL),
     "feature_domains": (forecasting.feature_domains, forecast_sql.FEATURE_DOMAINS_SQL),
     "encode_features": (forecasting.encode_features, forecast_sql.ENCODE_FEATURES_SQL),
+    "similar_past_posts": (forecasting.similar_past_posts, forecast_sql.SIMILAR_PAST_POSTS_SQL),
+    "stream_viral_alerts": (streams.stream_viral_alerts, streams_sql.STREAM_VIRAL_ALERTS_SQL),
     "stream_post_upsert": (streams.stream_post_upsert, snapshots_sql.POST_DELIVERY_MERGE_SQL),
     "stream_hashtag_counts": (streams.stream_hashtag_counts, streams_sql.STREAM_HASHTAG_COUNTS_SQL),
     "stream_platform_hourly_engagement": (streams.stream_platform_hourly_engagement,

@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,23 @@ def test_positions_are_exact_under_a_hot_group(spark):
     assert got == expected
 
 
+def test_exact_quantiles_of_many_values(spark):
+    """Half of one group's values are equal; sizes around the steps of the approximate percentiles."""
+    draw = np.random.default_rng(3)
+    groups = {"same": np.where(draw.random(30_000) < 0.5, 7.5, draw.normal(7, 3, 30_000)), "few": np.array([1.0, 2, 3, 4]), "one": np.array([5.0])}
+    groups |= {f"n{n}": draw.random(n).round(2) for n in (2, 3, 7, 999, 5001, 10_001)}
+    df = spark.createDataFrame(pd.DataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], columns=["g", "v"])).repartition(5)
+    wanted = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "high": 1.0}
+    rows = {r.g: r for r in ordering.exact_quantiles(df, "v", wanted, ["g"], also={"mean": F.avg}).collect()}
+    assert set(rows) == set(groups)
+    for g, vs in groups.items():
+        assert rows[g].non_null == len(vs) and abs(rows[g].mean - vs.mean()) < 1e-9
+        assert np.allclose([rows[g][name] for name in wanted], np.quantile(vs, list(wanted.values())), rtol=1e-12)
+    whole = ordering.exact_quantiles(df, "v", {"p50": 0.5}).first()
+    assert np.isclose(whole.p50, np.median(np.concatenate(list(groups.values()))))
+    assert ordering.exact_quantiles(df.where("false"), "v", {"p50": 0.5}).count() == 0
+
+
 def test_exact_quantiles_match_linear_rule(spark):
     random.seed(3)
     values = [random.random() for _ in range(1001)]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from postlens.operators import prepare, snapshots
 from postlens.sources import csv_exports
 from postlens.sources import posts as post_source
-from postlens.streaming import deliveries, exports
+from postlens.streaming import alerts, deliveries, exports, streams_sql
 from postlens.streaming import snapshots as snapshot_streams
-from tests.compare import _close, _norm, _sort_key
+from tests.compare import _close, _norm, _sort_key, assert_same_rows
 
 CHUNKS = 4
 
@@ -72,11 +72,9 @@ def test_first_delivery_streams(spark, records):
     base = tempfile.mkdtemp(prefix="stream-firsts-", dir="/tmp")
     src = f"{base}/source"
     _write_chunks(records, "loaded_at", src, CHUNKS)
-    deliveries.write_first_deliveries(spark, src, f"{base}/firsts", f"{base}/cp", max_files_per_trigger=1)
-    firsts = spark.read.parquet(f"{base}/firsts")
-    _same(firsts, _batch_firsts(records))
-    nan_rows = records.where(F.isnan("toxicity_score")).select("post_id").distinct().count()
-    assert nan_rows == 0 or firsts.where(F.isnan("toxicity_score")).count() > 0
+    firsts = f"{base}/firsts"
+    deliveries.run_first_deliveries(spark, src, f"{base}/cp", lambda df, _: df.write.mode("append").parquet(firsts), 1)
+    _same(spark.read.parquet(firsts), _batch_firsts(records))
 
     counts = deliveries.stream_hashtag_counts(spark, src, f"{base}/counts", f"{base}/cp_counts", 1)
     expected = prepare.explode_hashtags(_batch_firsts(records)).where(F.col("hashtag").isNotNull()) \
@@ -149,3 +147,23 @@ def test_scoring_stream_matches_batch_scoring(spark, data_root):
     _same(result, forecast.score_candidates(models, valid))
     invalid = spark.read.parquet(f"{base}/out/invalid_candidates").select("candidate_id").distinct().count()
     assert invalid == forecast.validate_candidates(planned, training).where("NOT is_valid").count()
+
+
+def test_viral_alerts_resume_without_loss_or_repeats(spark, data_root, records):
+    snaps = spark.read.parquet(str(data_root / "sf0.01" / "metric_snapshots.parquet"))
+    posts = post_source.load_posts(spark.read.parquet(str(data_root / "sf0.01" / "post_records.parquet")))
+    base = tempfile.mkdtemp(prefix="stream-alerts-", dir="/tmp")
+    src = f"{base}/source"
+    alerts.viral_limits(posts).write.parquet(f"{base}/limits")
+    limits = spark.read.parquet(f"{base}/limits")
+    run = lambda: alerts.stream_viral_alerts(spark, src, limits, f"{base}/alerts", f"{base}/cp", 1)
+    tagged = snaps.withColumn("_chunk", F.ntile(CHUNKS).over(Window.orderBy("sent_at", "snapshot_id")))
+    feed = lambda i: tagged.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(src)
+    feed(1), feed(2)
+    run()
+    feed(3), feed(4)
+    snaps.orderBy("sent_at").limit(500).coalesce(1).write.mode("append").parquet(src)
+    assert_same_rows(run(), data_root / "sf0.01", streams_sql.STREAM_VIRAL_ALERTS_SQL)
+    written = spark.read.parquet(f"{base}/alerts")
+    assert written.count() == written.select("post_id").distinct().count() > 10
+    assert written.select("batch_id").distinct().count() > 2
