@@ -138,7 +138,8 @@ class _Search:
                                 at.append(i)
                                 cells.append(cell)
                                 pieces.append(piece)
-                yield pdf.iloc[at].assign(cell=cells, piece=pieces)
+                if at:
+                    yield pdf.iloc[at].assign(cell=cells, piece=pieces)
 
         asked = windows.withColumns({"cell": F.lit(0), "piece": F.lit(0), "part": F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")})
         return asked.select(*[c.split()[0] for c in REQUEST.split(", ")]).mapInPandas(visit, REQUEST)
@@ -212,6 +213,8 @@ def _indexed(vectors: DataFrame, anchors: Column, scale: int) -> tuple[DataFrame
         for pdf in batches:
             x = whole(pdf["embedding"])
             short = (x**2).sum(1) < LONGEST
+            if not short.any():
+                continue
             pdf, x = pdf[short], x[short]
             (one, far_1), (two, far_2) = (nearest_codeword(part, book) for part, book in zip((x[:, : width // 2], x[:, width // 2 :]), books, strict=True))
             yield pd.DataFrame({"vec_id": pdf["vec_id"], "label": pdf["label"], "anchor": pdf["anchor"], "cell": one * len(books[1]) + two,

@@ -207,7 +207,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
                 if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
                     yield table(counts)
                     counts = (Counter(), Counter())
-        yield table(counts)
+        if counts[0] or counts[1]:
+            yield table(counts)
 
     found = sample.mapInPandas(count, "pattern string, times int, toxic long, clean long").groupBy("pattern", "times").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

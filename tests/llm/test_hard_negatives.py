@@ -42,6 +42,8 @@ def test_equals_comparing_every_pair(spark, monkeypatch, block):
 
 def test_no_vectors(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+    too_long = spark.createDataFrame([(i, [1e9, 1.0], i % 2, "x") for i in range(4)], SCHEMA)
+    assert hard_negatives(too_long, F.lit(True)).count() == 0
 
 
 def test_cells_are_visited_by_bounds_that_hold():

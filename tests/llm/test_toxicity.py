@@ -41,6 +41,16 @@ def test_rare_insults_among_many(spark):
     assert min(scores[10_000 + i] for i in range(240)) > 0.5 > max(scores[20_000 + i] for i in range(240))
 
 
+def test_counts_in_many_parts_give_the_same_model(spark, monkeypatch):
+    rows = corpus(200)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string").coalesce(2)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    whole = fit_toxicity(docs, labels)
+    monkeypatch.setattr("postlens.llm.toxicity.REMEMBERED_WORDS", 1)  # each text is a part of its own
+    parts = fit_toxicity(docs, labels)
+    assert parts.voters == whole.voters and np.allclose(parts.weights, whole.weights)
+
+
 def test_without_labels_the_lexicon_decides(spark):
     docs = spark.createDataFrame([(1, "you idiot"), (2, "good day")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
