@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from postlens.llm.vocabulary import MARK, Vocabulary
 
 FIRST, NEXT = 0, 1
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 
 
 class LongestMatch(dict):
@@ -59,7 +59,9 @@ class LongestMatch(dict):
         self.step, self.link, self.popped = step, link, popped
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = count = self._count(word.decode())
+        count = self._count(word.decode())
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = count
         return count
 
     def _count(self, word: str) -> int:
