@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import zstandard
@@ -31,6 +33,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SAMPLE_BYTES, DICTIONARY_BYTES = 2_000_000, 32_768
 ARCHIVE_BYTES = 256_000_000
 READ_BYTES = 1 << 20
+DATE_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
+DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII)
 RECORD_SCHEMA = ("archive string, position long, record_type string, record_id string, target_uri string, refers_to string, "
                  "payload_digest string, payload_bytes long, payload binary, problem string")
 
@@ -39,10 +43,11 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}", "Content-Type: application/http; msgtype=response",
     ]
     if url:
@@ -90,13 +95,16 @@ def _write(records: Iterator[bytes], folder: str) -> Iterator[tuple[str, int]]:
         yield f"{folder.rstrip('/')}/{name}", n
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, captured: datetime | None = None) -> DataFrame:
     """Write one record per row of ``pages`` (page_id, url, html) below ``folder``; returns (archive, records).
 
     ``folder`` is a URI that every executor reaches. Payloads shorter than
     ``least_bytes`` are always stored in full. A null html is an empty payload,
-    a null url leaves its header out. An empty table writes no archive.
+    a null url leaves its header out. An empty table writes no archive. All
+    records are dated ``captured`` (with a time zone), or now if that is not given.
+    Ids must be unique: revisits are told from responses by them.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime(DATE_FORMAT)
     payload = F.coalesce("html", F.lit(""))
     ids = pages.select("page_id", F.unhex(F.sha1(payload)).alias("digest"), F.octet_length(payload).alias("n")).where(
         F.col("n") >= least_bytes)
@@ -106,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records = (
-            _record(page_id, url, (html or "").encode(), None if pd.isna(first) else int(first))
+            _record(page_id, url, (html or "").encode(), None if pd.isna(first) else int(first), date)
             for pdf in batches for page_id, url, html, first in zip(*(pdf[c] for c in pdf), strict=True)
         )
         for archive, n in _write(records, folder):
@@ -174,6 +182,8 @@ def parse_record(record: bytes) -> dict:
         return out | {"problem": "no WARC header"}
     if not out["record_type"] or not out["record_id"]:
         return out | {"problem": "type or id is missing"}
+    if not DATE.fullmatch(headers.get("warc-date", "")):
+        return out | {"problem": "date is missing or malformed"}
     if not length.isdecimal() or rest[int(length) :] != b"\r\n\r\n":
         return out | {"problem": "length does not match"}
     block = rest[: int(length)]

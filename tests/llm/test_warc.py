@@ -2,7 +2,7 @@ import base64
 import hashlib
 from pathlib import Path
 
-from postlens.llm.warc import archive_round_trip, read_archives, write_archives
+from postlens.llm.warc import archive_round_trip, parse_record, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string"
 
@@ -46,3 +46,10 @@ def test_damage_is_reported(spark, scratch_dir):
 
 def test_empty_table(spark, scratch_dir):
     assert archive_round_trip(spark.createDataFrame([], SCHEMA), f"file://{scratch_dir}").count() == 0
+
+
+def test_records_need_a_date():
+    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: <urn:a>\r\n%sContent-Length: 2\r\n\r\nok\r\n\r\n"
+    problem = lambda date: parse_record(record % date)["problem"]
+    assert problem(b"WARC-Date: 2024-02-29T23:59:59Z\r\n") is None and problem(b"WARC-Date: 2024-02\r\n") is None
+    assert problem(b"") == problem(b"WARC-Date: yesterday\r\n") == "date is missing or malformed"
