@@ -1,8 +1,8 @@
 import numpy as np
-
-from postlens.llm.vector_links import estimate, link_vectors, units
 import pandas as pd
 
+from postlens.llm.vector_links import encode, error_bound, link_vectors, signs_of, turned_back, units
+
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
 
@@ -42,6 +42,21 @@ def test_equals_comparing_every_pair(spark, monkeypatch):
 
 def test_estimates_are_unbiased_and_bounded():
     x = units(pd.Series(list(np.random.default_rng(1).standard_normal((400, 64)))))
-    guess, bound = estimate(x, x)
-    errors = (guess - x @ x.T)[~np.eye(400, dtype=bool)]
-    assert abs(errors.mean()) < 0.003 and (np.abs(guess - x @ x.T) <= bound[:, None] + 1e-9).mean() > 0.999
+    stored = encode(x)
+    errors = turned_back(signs_of(stored["code"]), stored["factor"].to_numpy(), 64) @ x.T - x @ x.T
+    assert abs(errors[~np.eye(400, dtype=bool)].mean()) < 0.003
+    assert (np.abs(errors) <= error_bound(stored["spread"].to_numpy(), 64)[:, None] + 1e-9).mean() > 0.999
+    brief = np.frombuffer(b"".join(stored["brief"]), dtype=np.int8).reshape(400, 64) * stored["step"].to_numpy()[:, None]
+    assert np.allclose(np.linalg.norm(x - brief, axis=1), stored["lost"]) and stored["lost"].max() < 0.02
+
+
+def test_pairs_at_the_threshold_stay_open():
+    draw = np.random.default_rng(3)
+    x = units(pd.Series(list(draw.standard_normal((5000, 64)))))
+    away = draw.standard_normal(x.shape)
+    away -= np.einsum("ij,ij->i", away, x)[:, None] * x
+    y = 0.98 * x + np.sqrt(1 - 0.98**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    stored = encode(x)
+    guess = np.einsum("ij,ij->i", turned_back(signs_of(stored["code"]), stored["factor"].to_numpy(), 64), y)
+    bound = error_bound(stored["spread"].to_numpy(), 64, 0.98)
+    assert (guess + bound >= 0.98).all() and bound.max() < 0.05
