@@ -15,3 +15,8 @@ def utc_week(timestamp: Column | str) -> Column:
     """The Monday that begins the ISO week of an instant, taken in UTC."""
     days = F.floor(F.unix_seconds(timestamp) / 86400)
     return F.date_from_unix_date((days - F.pmod(days + 3, F.lit(7))).cast("int"))
+
+
+def utc_month(timestamp: Column | str) -> Column:
+    """The first day of the month of an instant in UTC."""
+    return F.trunc(utc_day(timestamp), "month")

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the engagement analytics."""
 
-from postlens.sources.posts_sql import POSTS, mode_sql
+from postlens.sources.posts_sql import POSTS, clean_sql, mode_sql, rate_sql
 
 ENGAGEMENT_GROUPING_SETS_SQL = POSTS + """
 SELECT platform, day_of_week, language,
@@ -94,3 +94,48 @@ summed AS (
 SELECT brand_name, day, CAST(n AS BIGINT) AS negative_posts, s / 28 AS usual, sqrt((28 * q - s * s)::DOUBLE) / 28 AS spread,
        28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s) AS is_alert
 FROM summed WHERE days = 28"""
+
+CAMPAIGN_LIFT_SQL = POSTS + """,
+complete AS (SELECT post_id, campaign_name, platform, day_of_week, language, engagement_rate FROM posts
+             WHERE campaign_name IS NOT NULL AND platform IS NOT NULL AND day_of_week IS NOT NULL
+               AND language IS NOT NULL AND engagement_rate IS NOT NULL),
+judged AS (
+  SELECT a.campaign_name, a.post_id, any_value(a.engagement_rate) AS rate, avg(b.engagement_rate) AS expected
+  FROM complete a LEFT JOIN complete b ON a.platform = b.platform AND a.day_of_week = b.day_of_week
+    AND a.language = b.language AND a.campaign_name <> b.campaign_name
+  GROUP BY a.campaign_name, a.post_id)
+SELECT campaign_name, count(*) AS posts, count(expected) AS matched_posts,
+       avg(rate) FILTER (WHERE expected IS NOT NULL) AS avg_engagement, avg(expected) AS expected_engagement,
+       CASE WHEN avg(expected) <> 0 THEN avg(rate) FILTER (WHERE expected IS NOT NULL) / avg(expected) END AS lift
+FROM judged GROUP BY campaign_name"""
+
+MONTHLY_RESTATEMENT_SQL = POSTS + f""",
+months AS (SELECT DISTINCT date_trunc('month', posted_at) AS month FROM post_records WHERE posted_at IS NOT NULL),
+known AS (
+  SELECT m.month, r.post_id, r.posted_at, r.impressions, {rate_sql('r.engagement_rate')} AS rate,
+         row_number() OVER (PARTITION BY m.month, r.post_id ORDER BY r.loaded_at DESC) AS n
+  FROM months m JOIN post_records r ON r.loaded_at < m.month + INTERVAL 1 MONTH),
+reported AS (SELECT * FROM known WHERE n = 1 AND date_trunc('month', posted_at) = month),
+present AS (SELECT date_trunc('month', posted_at) AS month, post_id, impressions, engagement_rate AS rate
+            FROM posts WHERE posted_at IS NOT NULL)
+SELECT CAST(coalesce(r.month, p.month) AS DATE) AS month,
+       count(r.post_id) AS reported_posts, count(p.post_id) AS current_posts,
+       count(*) FILTER (WHERE r.post_id IS NULL) AS late_posts,
+       sum(r.impressions)::BIGINT AS reported_impressions, sum(p.impressions)::BIGINT AS current_impressions,
+       avg(r.rate) AS reported_engagement, avg(p.rate) AS current_engagement
+FROM reported r FULL JOIN present p ON r.month = p.month AND r.post_id = p.post_id GROUP BY 1"""
+
+_HARMONIZED = ("day_of_week", "platform", "language", "emotion_type", "campaign_name")
+
+
+def _leading_sql(col: str) -> str:
+    return f"""{col}_leading AS (
+  SELECT {clean_sql(col)} AS key, {col} AS leading FROM posts WHERE {col} IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY {clean_sql(col)} ORDER BY count(*) DESC, {col}) = 1)"""
+
+
+HARMONIZED_POSTS_SQL = POSTS + ", " + ", ".join(map(_leading_sql, _HARMONIZED)) + f"""
+SELECT p.post_id, {", ".join(f"{c}_leading.leading AS {c}" for c in _HARMONIZED)},
+       list_filter([{", ".join(f"CASE WHEN p.{c} <> {c}_leading.leading THEN '{c}' END" for c in _HARMONIZED)}],
+                   lambda x: x IS NOT NULL) AS changed_fields
+FROM posts p {" ".join(f"LEFT JOIN {c}_leading ON {c}_leading.key = {clean_sql(f'p.{c}')}" for c in _HARMONIZED)}"""

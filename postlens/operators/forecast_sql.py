@@ -2,7 +2,7 @@
 
 from postlens.functions.labels import LANGUAGE_LABELS
 from postlens.schema import FEATURES
-from postlens.sources.posts_sql import TRAINING, clean_sql, language_label_sql
+from postlens.sources.posts_sql import TRAINING, clean_sql, language_label_sql, tokens_sql
 
 _VALUES = " UNION ".join(f"SELECT '{f}' AS feature, {f} AS value FROM training" for f in FEATURES)
 
@@ -71,3 +71,17 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY matches DESC, engagement_rate DESC, post_id) AS rank
   FROM compared WHERE matches > 0)
 SELECT candidate_id, rank, post_id, matches, engagement_rate, impressions, emotion_type FROM ranked WHERE rank <= 5"""
+
+
+COMPANION_HASHTAGS_SQL = TRAINING + _CANDIDATES + f""",
+hashtag_tokens AS ({tokens_sql('hashtags', 'hashtag', 'engagement_rate')}),
+tag_sets AS (SELECT DISTINCT post_id, hashtag, engagement_rate FROM hashtag_tokens
+             WHERE hashtag <> '' AND engagement_rate IS NOT NULL),
+ranked AS (
+  SELECT c.candidate_id, b.hashtag, count(*) AS shared_posts, avg(b.engagement_rate) AS avg_engagement,
+         row_number() OVER (PARTITION BY c.candidate_id
+                            ORDER BY round(avg(b.engagement_rate), 9) DESC, count(*) DESC, b.hashtag) AS rank
+  FROM checked c JOIN tag_sets a ON a.hashtag = c.primary_hashtag
+  JOIN tag_sets b ON b.post_id = a.post_id AND b.hashtag <> a.hashtag
+  WHERE len(c.missing_fields) = 0 GROUP BY c.candidate_id, b.hashtag HAVING count(*) >= 3)
+SELECT candidate_id, rank, hashtag, shared_posts, avg_engagement FROM ranked WHERE rank <= 5"""

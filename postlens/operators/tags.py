@@ -52,20 +52,20 @@ def top_hashtags_per_platform(posts: DataFrame, k: int = 5) -> DataFrame:
     return best.select("platform", "rank", "hashtag", "occurrences")
 
 
-def post_tag_sets(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each post's distinct, non-empty cleaned hashtags as a sorted array (row-local, no shuffle)."""
-    cleaned = F.transform(split_list("hashtags"), clean_token)
+def post_tag_sets(posts: DataFrame, keep: tuple[str, ...] = (), list_col: str = "hashtags") -> DataFrame:
+    """Each post's distinct, non-empty cleaned hashtags (or keywords) as a sorted array (row-local, no shuffle)."""
+    cleaned = F.transform(split_list(list_col), clean_token)
     tags = F.array_sort(F.array_distinct(F.filter(cleaned, lambda t: t != F.lit(""))))
     return posts.select("post_id", *keep, tags.alias("tags"))
 
 
-def hashtag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
+def hashtag_pairs(posts: DataFrame, min_posts: int = 2, list_col: str = "hashtags") -> DataFrame:
     """Unordered pairs of distinct tags sharing a post, counted once per post.
 
     Pairs are generated inside each post's own tag array (no join); the counts
     then go through a partial aggregation, so hot pairs collapse map-side.
     """
-    sets = post_tag_sets(posts).where(F.size("tags") >= 2)
+    sets = post_tag_sets(posts, list_col=list_col).where(F.size("tags") >= 2)
     indexed = sets.select("post_id", "tags", F.posexplode("tags").alias("_i", "tag_a"))
     pairs = indexed.select(
         "post_id", "tag_a",
@@ -91,6 +91,31 @@ def hashtag_clusters(pairs: DataFrame, min_posts: int = 3) -> DataFrame:
     )
 
 
+def keyword_clusters(posts: DataFrame, min_posts: int = 3) -> DataFrame:
+    """Keywords linked by joint use in at least ``min_posts`` posts, grouped like hashtags in ``hashtag_clusters``."""
+    return hashtag_clusters(hashtag_pairs(posts, min_posts, "keywords"), min_posts).withColumnRenamed("hashtag", "keyword")
+
+
+def companion_hashtags(posts: DataFrame, candidates: DataFrame, k: int = 5, min_posts: int = 3) -> DataFrame:
+    """The ``k`` hashtags with the highest engagement beside each candidate's ``primary_hashtag``.
+
+    Only pairs that at least ``min_posts`` posts with a known engagement rate use
+    count. Rates that agree to nine decimals are ties; these go to the pair with
+    more posts, then to the smaller hashtag. Pairs are formed inside each post and
+    summed up before any join, so a tag that most posts use makes no large key.
+    """
+    sets = post_tag_sets(posts.where(F.col("engagement_rate").isNotNull()), keep=("engagement_rate",)).where(F.size("tags") >= 2)
+    pairs = sets.select("tags", "engagement_rate", F.explode("tags").alias("primary_hashtag")).select(
+        "primary_hashtag", "engagement_rate", F.explode("tags").alias("hashtag")).where(F.col("hashtag") != F.col("primary_hashtag"))
+    used = pairs.groupBy("primary_hashtag", "hashtag").agg(
+        F.count(F.lit(1)).alias("shared_posts"), F.avg("engagement_rate").alias("avg_engagement")).where(F.col("shared_posts") >= min_posts)
+    wanted = used.join(candidates.select("primary_hashtag").distinct(), "primary_hashtag", "left_semi")
+    best = top_k_per_group(wanted, ["primary_hashtag"], [
+        F.round("avg_engagement", 9).desc(), F.col("shared_posts").desc(), F.col("hashtag").asc()], k)
+    return candidates.select("candidate_id", "primary_hashtag").join(best, "primary_hashtag").select(
+        "candidate_id", "rank", "hashtag", "shared_posts", "avg_engagement")
+
+
 def hashtag_clusters_by_platform(posts: DataFrame, min_posts: int = 3) -> DataFrame:
     """Hashtag clusters computed separately on each platform.
 

@@ -68,3 +68,8 @@ SELECT u.cluster_id, (SELECT count(*) FROM members m WHERE m.cluster_id = u.clus
        avg(p.engagement_rate) AS avg_engagement
 FROM used u JOIN posts p ON u.post_id = p.post_id GROUP BY u.cluster_id""",
 )
+
+KEYWORD_CLUSTERS_SQL = HASHTAG_CLUSTERS_SQL.replace(
+    "SELECT DISTINCT post_id, hashtag FROM hashtag_tokens WHERE hashtag IS NOT NULL AND hashtag <> ''",
+    "SELECT DISTINCT post_id, keyword AS hashtag FROM keyword_tokens WHERE keyword IS NOT NULL AND keyword <> ''",
+).replace("SELECT node AS hashtag", "SELECT node AS keyword")

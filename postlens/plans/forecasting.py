@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import advice, baselines, forecast, prepare, rankings
+from postlens.operators import advice, baselines, forecast, prepare, rankings, tags
 from postlens.operators.similar_posts import similar_posts
 from postlens.plans.io import path_exists, table_version, write_table
 from postlens.session import new_run_dir, output_root
@@ -181,6 +181,11 @@ def similar_past_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_posts(forecast.validate_candidates(candidates(spark, data_dir), training).where("is_valid"), training)
 
 
+def companion_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags worth combining with the main one of each valid planned post."""
+    return tags.companion_hashtags(_posts(spark, data_dir), valid_candidates(spark, data_dir))
+
+
 def baselines_of(current: DataFrame) -> advice.Baselines:
     return advice.Baselines(
         global_=baselines.global_baselines(current),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import analytics, bad_buzz, baselines, consolidate, prepare, profile, rankings, sketches, snapshots, tags
+from postlens.operators import analytics, bad_buzz, baselines, campaign_lift as lift, consolidate, harmonize, prepare, profile, rankings
+from postlens.operators import reach, restatement, sketches, snapshots, tags
 from postlens.plans import current_table
 from postlens.plans.io import path_exists, write_table
 from postlens.schema import POST_COLUMNS, POST_RECORD_SCHEMA
@@ -208,6 +209,23 @@ def brand_bad_buzz_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_buzz.bad_buzz_days(posts(spark, data_dir))
 
 
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement of each campaign against comparable posts of other campaigns."""
+    return lift.campaign_lift(posts(spark, data_dir))
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures as reported at its end and as known today."""
+    return restatement.monthly_restatement(tables.post_records(spark, data_dir))
+
+
+def harmonized_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with one spelling per value; writes the table of variants and their replacements."""
+    run = new_run_dir(spark, "harmonized_posts")
+    current = write_table(posts(spark, data_dir).select("post_id", *harmonize.HARMONIZED), f"{run}/posts")
+    return harmonize.harmonize(current, write_table(harmonize.spelling_variants(current), f"{run}/variants"))
+
+
 def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_engagement(posts(spark, data_dir))
 
@@ -237,6 +255,11 @@ def hashtag_cluster_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_cluster_engagement(current, tags.hashtag_clusters(tags.hashtag_pairs(current)))
 
 
+def keyword_cooccurrence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of keywords that posts use together."""
+    return tags.keyword_clusters(posts(spark, data_dir))
+
+
 def hashtag_clusters_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.hashtag_clusters_by_platform(posts(spark, data_dir))
 
@@ -279,6 +302,11 @@ def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_growth(tables.metric_snapshots(spark, data_dir))
 
 
+def reach_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions that growing posts will have a week after posting."""
+    return reach.project_reach(tables.metric_snapshots(spark, data_dir), posts(spark, data_dir))
+
+
 def snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots with post context; snapshots of unknown posts go to a quarantine table."""
     current = post_source.latest_deliveries(tables.post_records(spark, data_dir))

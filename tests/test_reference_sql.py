@@ -57,6 +57,12 @@ CASES = {
     "account_leaderboard": (jobs.account_leaderboard, analytics_sql.ACCOUNT_LEADERBOARD_SQL),
     "topic_sentiment_summary": (jobs.topic_sentiment_summary, analytics_sql.TOPIC_SENTIMENT_SUMMARY_SQL),
     "brand_bad_buzz_days": (jobs.brand_bad_buzz_days, analytics_sql.BRAND_BAD_BUZZ_DAYS_SQL),
+    "campaign_lift": (jobs.campaign_lift, analytics_sql.CAMPAIGN_LIFT_SQL),
+    "monthly_restatement": (jobs.monthly_restatement, analytics_sql.MONTHLY_RESTATEMENT_SQL),
+    "harmonized_posts": (jobs.harmonized_posts, analytics_sql.HARMONIZED_POSTS_SQL),
+    "keyword_cooccurrence_clusters": (jobs.keyword_cooccurrence_clusters, tags_sql.KEYWORD_CLUSTERS_SQL),
+    "reach_projection": (jobs.reach_projection, snapshots_sql.REACH_PROJECTION_SQL),
+    "companion_hashtags": (forecasting.companion_hashtags, forecast_sql.COMPANION_HASHTAGS_SQL),
     "hashtag_engagement": (jobs.hashtag_engagement, tags_sql.HASHTAG_ENGAGEMENT_SQL),
     "keyword_platform_engagement": (jobs.keyword_platform_engagement, tags_sql.KEYWORD_PLATFORM_ENGAGEMENT_SQL),
     "weekly_keyword_trend": (jobs.weekly_keyword_trend, tags_sql.WEEKLY_KEYWORD_TREND_SQL),
