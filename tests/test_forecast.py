@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import forecast, prepare
+from postlens.operators import forecast, forests, prepare
 from postlens.plans import forecasting
 from postlens.schema import FEATURES, PREDICTION_COLUMNS, TARGETS
 from postlens.sources.posts import load_posts
@@ -122,3 +123,38 @@ def test_options_of_planned_posts(spark, small, models):
     moved = forecasting.valid_candidates(spark, small).where(F.col("candidate_id") == one.candidate_id).withColumns(
         {"platform": F.lit(one.best_platform), "day_of_week": F.lit(one.best_day)})
     assert forecast.score_candidates(models, moved).first().pred_engagement == one.best_engagement
+
+
+def test_a_tree_takes_the_best_splits_of_its_sample(spark, monkeypatch):
+    """One tree that may test every slot, against sums over all rows of each node."""
+    posts = spark.range(3000).select("id", *[F.concat(F.lit(f), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(i + 2))).alias(f) for i, f in enumerate(FEATURES)]).withColumn(
+        "score", F.when(F.col("platform") == "platform1", 5.0).otherwise(0.0) + F.when(F.col("language") == "language2", F.col("id") % 7).otherwise(1.0))
+    encoded = forecast.encode(forecast.fit_encoder(posts), posts).withColumn("key", F.xxhash64("id", F.lit(42))).persist()
+    monkeypatch.setitem(forests.SUBSETS, "every", lambda slots: slots)
+    tree = forests.grow_forests(encoded, "id", {"score": "found"}, trees=1, depth=3, subset="every", leaf_share=0.01)[0]
+    rows = encoded.select("key", "score", forecast.FEATURES_COL).toPandas()
+    x, y = np.array([v.toArray() for v in rows[forecast.FEATURES_COL]]) > 0, rows["score"].to_numpy()
+    weight, node = forests._draws(rows["key"].to_numpy(), 1)[0].astype(float), np.zeros(len(y), int)
+    assert abs(weight.mean() - 1) < 0.1 and abs(weight.var() - 1) < 0.15
+    error = lambda at: (weight[at] * (y[at] - np.average(y[at], weights=weight[at])) ** 2).sum() if weight[at].sum() else 0.0
+    for level in tree.splits:
+        for n in np.unique(node):
+            slot, at = level[0, n], node == n
+            if slot < x.shape[1]:
+                after = [error(at & x[:, s]) + error(at & ~x[:, s]) for s in range(x.shape[1]) if min(weight[at & x[:, s]].sum(), weight[at & ~x[:, s]].sum()) >= 30]
+                assert error(at & x[:, slot]) + error(at & ~x[:, slot]) == pytest.approx(min(after))
+        node = 2 * node + np.array([s < x.shape[1] and x[i, s] for i, s in enumerate(level[0, node])])
+    expected = [np.average(y[node == n], weights=weight[node == n]) for n in node]
+    assert tree.transform(encoded).toPandas()["found"].tolist() == pytest.approx(expected)
+    assert len(np.unique(node)) > 4
+
+
+def test_forests_share_passes_over_the_rows(spark, small):
+    """Six forests of depth six: jobs grow with the levels, not with forests or trees."""
+    training = forecasting.training_rows(spark, small)
+    encoded = forecast.encode(forecast.fit_encoder(training), training).persist()
+    encoded.count()
+    spark.sparkContext.setJobGroup("forests", "forests")
+    forecast.fit_metric_forests(encoded)
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forests")) <= 8 * forecast.METRIC_FOREST["depth"]
