@@ -24,6 +24,8 @@ BAND = 0.1  # +-10% around the platform mean is "average"
 PROVOCATIVE_EMOTIONS = ("Angry", "Negative")
 NEGATIVE_EMOTIONS = ("Negative", "Angry", "Sad", "Fear")
 
+CANDIDATES_PER_TASK = 100_000  # when candidates are counted
+
 RULE_ORDER = ("R1", "R2", "R3", "R4", "R5", "R6")
 
 
@@ -225,10 +227,15 @@ def advice_report(ctx: DataFrame, golden: DataFrame, with_message: bool = False)
 
 
 def advice_code_summary(advice: DataFrame, candidates: DataFrame) -> DataFrame:
-    """How many candidates get each (rule, code), and their share of all candidates."""
-    total = candidates.agg(F.count(F.lit(1))).scalar()
-    counts = advice.groupBy("rule", "code").agg(F.count_distinct("candidate_id").alias("candidates"))
-    return counts.select("rule", "code", "candidates", (F.col("candidates") / total).alias("share"))
+    """How many candidates get each (rule, code), and their share of all candidates.
+
+    Tasks remember the candidates that they have counted, so each gets a
+    bounded number of them, however many there are.
+    """
+    total = candidates.count()
+    dealt = advice.select("rule", "code", "candidate_id").repartition(total // CANDIDATES_PER_TASK + 1, "candidate_id")
+    counts = dealt.distinct().groupBy("rule", "code").agg(F.count("candidate_id").alias("candidates"))
+    return counts.select("rule", "code", "candidates", (F.col("candidates") / F.lit(total)).alias("share"))
 
 
 def format_forecast(scored: DataFrame) -> DataFrame:
