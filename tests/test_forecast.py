@@ -158,3 +158,19 @@ def test_forests_share_passes_over_the_rows(spark, small):
     forecast.fit_metric_forests(encoded)
     spark.sparkContext.setJobGroup("", "")
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forests")) <= 8 * forecast.METRIC_FOREST["depth"]
+
+
+@pytest.mark.parametrize("job", ["trained_models", "metric_forest_holdout", "emotion_forest_holdout"])
+def test_fits_read_stored_training_rows(spark, small, monkeypatch, job):
+    """A fit reads its rows several times; none of these passes goes back to the deliveries."""
+    read = []
+
+    def stop_at_fit(training):
+        read.extend(training.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(forecasting, "_TRAINED", {})
+    monkeypatch.setattr(forecast, "fit_encoder", stop_at_fit)
+    with pytest.raises(InterruptedError):
+        getattr(forecasting, job)(spark, small)
+    assert read and all("/training_posts/" in f for f in read)
