@@ -174,3 +174,13 @@ def test_fits_read_stored_training_rows(spark, small, monkeypatch, job):
     with pytest.raises(InterruptedError):
         getattr(forecasting, job)(spark, small)
     assert read and all("/training_posts/" in f for f in read)
+
+
+def test_root_counts_are_shared_by_all_targets():
+    """Sums of several targets at once equal those of each target."""
+    rng = np.random.default_rng(1)
+    has_slot, draws, targets = rng.random((5, 40)) < 0.4, rng.integers(0, 3, (7, 40)), rng.random((3, 40))
+    found = forests._root_sums(has_slot, draws, targets, 0)
+    assert found.shape == (3, 7, 2, 5)
+    for sums, target in zip(found, targets):
+        assert np.allclose(sums[:, 0], draws @ has_slot.T.astype(float)) and np.allclose(sums[:, 1], (draws * target) @ has_slot.T.astype(float))
