@@ -184,3 +184,11 @@ def test_root_counts_are_shared_by_all_targets():
     assert found.shape == (3, 7, 2, 5)
     for sums, target in zip(found, targets):
         assert np.allclose(sums[:, 0], draws @ has_slot.T.astype(float)) and np.allclose(sums[:, 1], (draws * target) @ has_slot.T.astype(float))
+
+
+def test_only_sampled_rows_are_summed():
+    """Rows that a tree's sample leaves out add nothing, so they are dropped before sums are taken."""
+    has_slot = np.array([[True, True, True, False], [True, False, True, True]])
+    with_slot, draws = [np.flatnonzero(has) for has in has_slot], np.array([0, 2, 1, 1])
+    assert forests._members([(0, True)], has_slot, with_slot, draws).tolist() == [1, 2]
+    assert forests._members([(0, True), (1, False)], has_slot, with_slot, draws).tolist() == [1]
