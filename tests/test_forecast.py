@@ -10,6 +10,7 @@ from postlens.operators import forecast, forests, prepare
 from postlens.plans import forecasting
 from postlens.schema import FEATURES, PREDICTION_COLUMNS, TARGETS
 from postlens.sources.posts import load_posts
+from postlens.streaming import jobs as streams
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +193,19 @@ def test_only_sampled_rows_are_summed():
     with_slot, draws = [np.flatnonzero(has) for has in has_slot], np.array([0, 2, 1, 1])
     assert forests._members([(0, True)], has_slot, with_slot, draws).tolist() == [1, 2]
     assert forests._members([(0, True), (1, False)], has_slot, with_slot, draws).tolist() == [1]
+
+
+def test_all_forests_score_in_one_pass(spark, small, models):
+    """Seven forests, one evaluation in Python; each predicts what it predicts alone."""
+    valid = forecasting.valid_candidates(spark, small)
+    scored = forecast.score_candidates(models, valid)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    alone = models.regressors["shares_count"].transform(forecast.encode(models.encoder, valid))
+    assert {(r.candidate_id, r.pred_shares) for r in scored.collect()} == {(r.candidate_id, r.pred_shares) for r in alone.collect()}
+
+
+@pytest.mark.parametrize("job", ["score_planned_posts"])
+def test_scoring_checks_candidates_against_stored_rows(spark, small, models, monkeypatch, job):
+    """With fitted models at hand, no scoring job sorts out the training rows from the deliveries again."""
+    monkeypatch.setattr(forecasting, "training_rows", None)
+    assert getattr(streams if job.startswith("stream") else forecasting, job)(spark, small).count() > 0
