@@ -73,7 +73,7 @@ def csv_export_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_forecast_scoring")
     models = forecasting.trained_models(spark, data_dir)
-    training = forecasting.training_rows(spark, data_dir)
+    training = forecasting.fitted_rows(spark, models)
     return scoring.stream_scoring(spark, _source(data_dir, "planned_posts"), models, training, f"{run}/out",
                                   f"{run}/checkpoint")
 

@@ -204,7 +204,7 @@ def test_all_forests_score_in_one_pass(spark, small, models):
     assert {(r.candidate_id, r.pred_shares) for r in scored.collect()} == {(r.candidate_id, r.pred_shares) for r in alone.collect()}
 
 
-@pytest.mark.parametrize("job", ["forecast_advice_batch", "planned_post_options", "predict_emotion", "predict_metrics", "score_planned_posts"])
+@pytest.mark.parametrize("job", ["forecast_advice_batch", "planned_post_options", "predict_emotion", "predict_metrics", "score_planned_posts", "stream_forecast_scoring"])
 def test_scoring_checks_candidates_against_stored_rows(spark, small, models, monkeypatch, job):
     """With fitted models at hand, no scoring job sorts out the training rows from the deliveries again."""
     monkeypatch.setattr(forecasting, "training_rows", None)
