@@ -177,6 +177,21 @@ def test_fits_read_stored_training_rows(spark, small, monkeypatch, job):
     assert read and all("/training_posts/" in f for f in read)
 
 
+def test_best_options_join_each_candidate_once(spark):
+    """The best listed option is found per set of other features; ties go to the own pair, then to the smallest one."""
+    rest = ("en", "k", "h", "c")
+    options = [("A", "Mon", True, 0.5), ("A", "Tue", True, 0.7), ("B", "Mon", True, 0.7), ("B", "Tue", True, 0.1), ("C", "Sun", False, 0.7), ("D", "Sun", False, 0.2)]
+    names = ["platform", "day_of_week", "language", "primary_keyword", "primary_hashtag", "campaign_name"]
+    scored = spark.createDataFrame([(p, d, *rest, listed, x) for p, d, listed, x in options], [*names, "listed", "pred_engagement"])
+    own = [("A", "Mon"), ("B", "Mon"), ("C", "Sun"), ("D", "Sun")]
+    candidates = spark.createDataFrame([(i, *pair, *rest) for i, pair in enumerate(own)], ["candidate_id", *names])
+    found = forecast.best_options(candidates, scored)
+    assert [tuple(r)[3:] for r in found.orderBy("candidate_id").collect()] == [
+        (4, 0.5, "A", "Tue", 0.7), (4, 0.7, "B", "Mon", 0.7), (5, 0.7, "C", "Sun", 0.7), (5, 0.2, "A", "Tue", 0.7)]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert sum("platform" in line and "day_of_week" in line for line in joins) == 1 and len(joins) == 2
+
+
 def test_root_counts_are_shared_by_all_targets():
     """Sums of several targets at once equal those of each target."""
     rng = np.random.default_rng(1)
