@@ -192,6 +192,14 @@ def test_best_options_join_each_candidate_once(spark):
     assert sum("platform" in line and "day_of_week" in line for line in joins) == 1 and len(joins) == 2
 
 
+def test_emotions_are_predicted_beside_known_ones(spark, small, models):
+    """Held-out rows keep their label while they are scored, so predictions need no join with them."""
+    rows = forecasting.training_rows(spark, small).withColumnRenamed("post_id", "candidate_id")
+    found = forecast.predict_emotion(models, rows, "emotion_type")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.candidate_id, r.emotion_type) for r in found.collect()} == {(r.candidate_id, r.emotion_type) for r in rows.collect()}
+
+
 def test_root_counts_are_shared_by_all_targets():
     """Sums of several targets at once equal those of each target."""
     rng = np.random.default_rng(1)
